@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from conformer.plans import refresh as _refresh
+from conformer.plans import reports as _reports
 from conformer.plans.refresh import DEFAULT_RUN_TS, DEFAULT_SINCE, DEFAULT_TASK, RefreshParams
 from conformer.sources.tables import Tables
 
@@ -115,3 +116,90 @@ def distinct_providers(spark: SparkSession, tables_dir: str, since: dt.datetime
 def provider_description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers with several live descriptions, and the one kept."""
     return _refresh.provider_description_conflicts(Tables(spark, tables_dir))
+
+
+# --- reports -----------------------------------------------------------------------------------
+
+
+def _r(spark: SparkSession, tables_dir: str) -> Tables:
+    return Tables(spark, tables_dir)
+
+
+def status_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-change history rows of mappings with parsed status and node."""
+    return _reports.status_change_history(_r(spark, tables_dir))
+
+
+def valid_workflow_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workflow status rows whose stage and workflow are defined."""
+    return _reports.valid_workflow_objects(_r(spark, tables_dir))
+
+
+def invalid_workflow_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workflow status rows pointing to an undefined stage or workflow."""
+    return _reports.invalid_workflow_positions(_r(spark, tables_dir))
+
+
+def latest_status_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest status change of every object."""
+    return _reports.latest_status_change(_r(spark, tables_dir))
+
+
+def status_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts of node-to-status transitions."""
+    return _reports.status_transition_counts(_r(spark, tables_dir))
+
+
+def malformed_history_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-change rows whose payload yields no status."""
+    return _reports.malformed_history_payloads(_r(spark, tables_dir))
+
+
+def history_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows recorded out of time order."""
+    return _reports.history_late_rows(_r(spark, tables_dir))
+
+
+def workflow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current workflow state of each mapping in a defined workflow."""
+    return _reports.workflow_state(_r(spark, tables_dir))
+
+
+def mapping_state_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of mappings per workflow state."""
+    return _reports.mapping_state_summary(_r(spark, tables_dir))
+
+
+def mapping_state_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mappings without workflow state, with the reason."""
+    return _reports.mapping_state_gaps(_r(spark, tables_dir))
+
+
+def report_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five user-defined header fields per mapping."""
+    return _reports.report_header(_r(spark, tables_dir))
+
+
+def mapping_header_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mappings delivered more than once with differing fields."""
+    return _reports.mapping_header_conflicts(_r(spark, tables_dir))
+
+
+def report_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged report parameters per mapping."""
+    return _reports.report_parameters(_r(spark, tables_dir))
+
+
+def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per mapping with parameters and datasets."""
+    return _reports.report_bundle(_r(spark, tables_dir))
+
+
+def mapping_report_for_id(spark: SparkSession, tables_dir: str, map_id: int = 1) -> DataFrame:
+    """Report record of a single mapping id; filters reach every scan."""
+    return _reports.report_bundle(_r(spark, tables_dir), only_map_id=map_id)
+
+
+def bundle_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset sizes per mapping, to plan large report records."""
+    return _reports.bundle_sizes(_r(spark, tables_dir))

@@ -36,12 +36,15 @@ def keyed_update(
     changes: DataFrame,
     keys: Sequence[str],
     assignments: Mapping[str, Column],
+    carry: bool = False,
 ) -> DataFrame:
     """Overwrite columns of matched target rows; never insert or delete rows.
 
     ``changes`` must hold at most one row per key.  In ``assignments`` the expressions may use
     ``old(c)`` for the target's value and ``new(c)`` for the change's value; a column not
     assigned keeps its value.  Unmatched rows pass through unchanged, so the row count is kept.
+    With ``carry`` the result also holds ``_old_<c>`` for every target column and ``_new_<c>``
+    for every change column, for audits of the same pass.
     """
     keys = list(keys)
     tgt = target.alias("_old")
@@ -59,7 +62,11 @@ def keyed_update(
             out.append(F.when(matched, assignments[c]).otherwise(F.col(f"_old.{c}")).alias(c))
         else:
             out.append(F.col(f"_old.{c}").alias(c))
-    return joined.select(*out, matched.alias(MATCHED))
+    extra = []
+    if carry:
+        extra += [F.col(f"_old.{c}").alias(f"_old_{c}") for c in target.columns]
+        extra += [F.col(f"_new_{c}") for c in changes.columns if c not in keys]
+    return joined.select(*out, matched.alias(MATCHED), *extra)
 
 
 def old(c: str) -> Column:

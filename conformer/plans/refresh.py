@@ -431,7 +431,9 @@ def organisation_change_set(t: Tables, p: RefreshParams = RefreshParams()) -> Da
     return picked.select(*CHANGE_COLUMNS)
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, p: RefreshParams = RefreshParams()) -> DataFrame:
+def apply_changes(
+    target: DataFrame, changes: DataFrame, p: RefreshParams = RefreshParams(), carry: bool = False
+) -> DataFrame:
     """The target with every matched row patched; carries a ``_matched`` marker column.
 
     Matches on (party_key, source_system).  Names, registration and liquidation date are
@@ -452,7 +454,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, p: RefreshParams = Refr
     }
     for c in ERASED_COLUMNS:
         assignments[c] = F.lit(None).cast(target.schema[c].dataType)
-    return keyed_update(target, changes, ["party_key", "source_system"], assignments)
+    return keyed_update(target, changes, ["party_key", "source_system"], assignments, carry)
 
 
 def refreshed_organisation(
@@ -463,6 +465,104 @@ def refreshed_organisation(
     return apply_changes(target, organisation_change_set(t, p), p)
 
 
+# ---------------------------------------------------------------------------------------------
+# Audits of one run, computed from the same plan as the snapshot
+
+# Target columns whose changes the column audit lists, in target order.
+AUDITED_COLUMNS = (
+    "registration_number",
+    "name",
+    "vat_number",
+    "founded_date",
+    "legal_entity_code",
+    "legal_org_code",
+    "liquidation_date",
+    "employees",
+    "type_code",
+    "trading_name",
+    "bill_format_code",
+    "annual_consumption",
+    "self_service",
+)
+
+
+def unmatched_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+    """Change rows with no target row in the output system, and whether the key is held elsewhere.
+
+    The target is reduced to one row per party key first, so the join sees distinct keys.
+    """
+    org = t["organisation"].groupBy("party_key").agg(
+        F.max(F.col("source_system") == F.lit(p.output_system)).alias("_in_output"),
+        F.max(F.col("source_system") != F.lit(p.output_system)).alias("_in_other"),
+    )
+    cs = organisation_change_set(t, p).select("party_key", "origin")
+    j = cs.join(org, "party_key", "left")
+    return j.where(~F.coalesce(F.col("_in_output"), F.lit(False))).select(
+        "party_key", "origin", F.coalesce(F.col("_in_other"), F.lit(False)).alias("has_other_system")
+    )
+
+
+def _as_text(c: Column, dtype) -> Column:
+    """A target value as audit text: timestamps as yyyy-MM-dd HH:mm:ss, others as Spark casts."""
+    if dtype.typeName().startswith("timestamp"):
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    return c.cast("string")
+
+
+def refresh_column_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+    """Every audited column value a run changes, with old and new value as text."""
+    target = t["organisation"]
+    rows = apply_changes(target, organisation_change_set(t, p), p, carry=True).where(F.col("_matched"))
+    entries = F.array(
+        *[
+            F.when(
+                ~F.col(c).eqNullSafe(F.col(f"_old_{c}")),
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    _as_text(F.col(f"_old_{c}"), target.schema[c].dataType).alias("old_value"),
+                    _as_text(F.col(c), target.schema[c].dataType).alias("new_value"),
+                ),
+            )
+            for c in AUDITED_COLUMNS
+        ]
+    )
+    changed = F.filter(entries, lambda e: e.isNotNull())
+    return rows.select("party_key", "source_system", F.inline(changed))
+
+
+def refresh_run_summary(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+    """Counts of one run as (measure, value) rows; every measure is present, 0 when none."""
+    cs = organisation_change_set(t, p)
+    origins = cs.groupBy(F.concat(F.col("origin"), F.lit("_rows")).alias("measure")).agg(
+        F.count(F.lit(1)).alias("value")
+    )
+    applied = apply_changes(t["organisation"], cs, p, carry=True).where(F.col("_matched"))
+    op_aggs = [F.count(F.lit(1)).alias("matched_rows")]
+    for name in ("vat", "employees", "type"):
+        op = F.col(f"_new_{name}_op")
+        for state in ("set", "clear", "keep"):
+            op_aggs.append(F.count(F.when(op == F.lit(state), F.lit(1))).alias(f"{name}_{state}"))
+        op_aggs.append(F.count(F.when(op.isNull(), F.lit(1))).alias(f"{name}_none"))
+    measures = ["matched_rows"] + [
+        f"{n}_{s}" for n in ("vat", "employees", "type") for s in ("set", "clear", "keep", "none")
+    ]
+    op_counts = applied.agg(*op_aggs).select(
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+    )
+    unmatched = unmatched_changes(t, p).agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("unmatched_rows").alias("measure"), "value"
+    )
+    rejected = rejected_values(t, p).agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("rejected_values").alias("measure"), "value"
+    )
+    found = origins.unionByName(op_counts).unionByName(unmatched).unionByName(rejected)
+    names = ["business_rows", "provider_rows", *measures, "unmatched_rows", "rejected_values"]
+    every = t.spark.createDataFrame([(m,) for m in names], "measure string")
+    return every.join(found, "measure", "left").select(
+        "measure", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a zone folder
 

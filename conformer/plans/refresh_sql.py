@@ -272,3 +272,60 @@ SELECT cs.party_key, cs.origin,
 FROM ({ORGANISATION_CHANGE_SET}) cs
 WHERE NOT EXISTS (SELECT 1 FROM organisation o WHERE o.party_key = cs.party_key AND o.source_system = 3)
 """
+
+_AUDITED = (
+    ("registration_number", "text"),
+    ("name", "text"),
+    ("vat_number", "text"),
+    ("founded_date", "ts"),
+    ("legal_entity_code", "text"),
+    ("legal_org_code", "text"),
+    ("liquidation_date", "ts"),
+    ("employees", "text"),
+    ("type_code", "text"),
+    ("trading_name", "text"),
+    ("bill_format_code", "text"),
+    ("annual_consumption", "text"),
+    ("self_service", "text"),
+)
+
+
+def _audit_text(expr: str, kind: str) -> str:
+    if kind == "ts":
+        return f"strftime({expr}, '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({expr} AS VARCHAR)"
+
+
+REFRESH_COLUMN_CHANGES = "\nUNION ALL\n".join(
+    f"""SELECT o.party_key, o.source_system, '{c}' AS column_name,
+       {_audit_text('o.' + c, k)} AS old_value, {_audit_text('r.' + c, k)} AS new_value
+FROM organisation o JOIN ({REFRESHED}) r
+  ON r.party_key = o.party_key AND r.source_system = o.source_system
+WHERE r.matched AND o.{c} IS DISTINCT FROM r.{c}"""
+    for c, k in _AUDITED
+)
+
+
+def _op_counts() -> str:
+    parts = []
+    for name in ("vat", "employees", "type"):
+        for state in ("set", "clear", "keep"):
+            parts.append(f"SELECT '{name}_{state}' AS measure, count(*) FILTER (WHERE cs.{name}_op = '{state}') AS value FROM matched_cs cs")
+        parts.append(f"SELECT '{name}_none', count(*) FILTER (WHERE cs.{name}_op IS NULL) FROM matched_cs cs")
+    return "\nUNION ALL\n".join(parts)
+
+
+REFRESH_RUN_SUMMARY = f"""
+WITH cs_all AS ({ORGANISATION_CHANGE_SET}),
+matched_cs AS (
+  SELECT cs.* FROM organisation o
+  JOIN cs_all cs ON cs.party_key = o.party_key AND cs.source_system = o.source_system
+)
+SELECT 'business_rows' AS measure, count(*) FILTER (WHERE origin = 'business') AS value FROM cs_all
+UNION ALL SELECT 'provider_rows', count(*) FILTER (WHERE origin = 'provider') FROM cs_all
+UNION ALL SELECT 'matched_rows', count(*) FROM matched_cs
+UNION ALL SELECT 'unmatched_rows', count(*) FROM ({UNMATCHED_CHANGES}) u
+UNION ALL SELECT 'rejected_values', count(*) FROM ({REJECTED_VALUES}) rv
+UNION ALL
+{_op_counts()}
+"""

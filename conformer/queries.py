@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conformer.plans import quality as _quality
 from conformer.plans import refresh as _refresh
 from conformer.plans import reports as _reports
 from conformer.plans.refresh import DEFAULT_RUN_TS, DEFAULT_SINCE, DEFAULT_TASK, RefreshParams
@@ -118,6 +119,113 @@ def provider_description_conflicts(spark: SparkSession, tables_dir: str) -> Data
     return _refresh.provider_description_conflicts(Tables(spark, tables_dir))
 
 
+def unmatched_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Change rows that find no target row, for data stewards."""
+    return _refresh.unmatched_changes(Tables(spark, tables_dir), _p(since))
+
+
+def refresh_run_summary(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE,
+                        run_ts: dt.datetime = DEFAULT_RUN_TS, task: str = DEFAULT_TASK) -> DataFrame:
+    """Counts of one refresh run as (measure, value) rows."""
+    return _refresh.refresh_run_summary(Tables(spark, tables_dir), _p(since, run_ts, task))
+
+
+def refresh_column_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE,
+                           run_ts: dt.datetime = DEFAULT_RUN_TS, task: str = DEFAULT_TASK) -> DataFrame:
+    """Each column value a refresh changes, with old and new value as text."""
+    return _refresh.refresh_column_changes(Tables(spark, tables_dir), _p(since, run_ts, task))
+
+
+# --- input checks and profiles -----------------------------------------------------------------
+
+
+def party_registry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Natural ids registered more than once."""
+    return _quality.party_registry_conflicts(Tables(spark, tables_dir))
+
+
+def registry_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry rows whose natural id matches no entity and no provider."""
+    return _quality.registry_orphans(Tables(spark, tables_dir))
+
+
+def target_without_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisation rows whose party key is not in the registry."""
+    return _quality.target_without_registry(Tables(spark, tables_dir))
+
+
+def crosswalk_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crosswalk codes with several targets."""
+    return _quality.crosswalk_conflicts(Tables(spark, tables_dir))
+
+
+def unregistered_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live businesses no refresh can reach for lack of a registry key."""
+    return _quality.unregistered_businesses(Tables(spark, tables_dir))
+
+
+def unresolved_providers(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Changed providers without a registry key in an allowed system."""
+    return _quality.unresolved_providers(Tables(spark, tables_dir), _p(since))
+
+
+def businesses_without_registration(spark: SparkSession, tables_dir: str,
+                                    since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """Changed live businesses without a live registration number."""
+    return _quality.businesses_without_registration(Tables(spark, tables_dir), _p(since))
+
+
+def future_effective_attributes(spark: SparkSession, tables_dir: str,
+                                run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Latest attribute versions dated after the run date."""
+    return _quality.future_effective_attributes(Tables(spark, tables_dir), _p(run_ts=run_ts))
+
+
+def multiple_registration_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live businesses with several live registration numbers."""
+    return _quality.multiple_registration_numbers(Tables(spark, tables_dir))
+
+
+def multiple_insolvency_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities with several live insolvency cases."""
+    return _quality.multiple_insolvency_cases(Tables(spark, tables_dir))
+
+
+def unmapped_type_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set organisation type codes without a translation."""
+    return _quality.unmapped_type_codes(Tables(spark, tables_dir))
+
+
+def deleted_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attribute types whose newest version is deleted."""
+    return _quality.deleted_latest_versions(Tables(spark, tables_dir))
+
+
+def attribute_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts by flag and value state per attribute type."""
+    return _quality.attribute_type_profile(Tables(spark, tables_dir))
+
+
+def staging_change_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily changed rows per staging table."""
+    return _quality.staging_change_volume(Tables(spark, tables_dir))
+
+
+def staging_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeats per staging extract."""
+    return _quality.staging_duplicate_rows(Tables(spark, tables_dir))
+
+
+def staging_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking each refresh expectation, per staging table."""
+    return _quality.staging_quality_report(Tables(spark, tables_dir))
+
+
+def staging_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact row and NULL counts and sketched distinct counts per staging column."""
+    return _quality.staging_profile_approx(Tables(spark, tables_dir))
+
+
 # --- reports -----------------------------------------------------------------------------------
 
 

@@ -11,6 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from conformer.plans import catalog as _catalog
+from conformer.plans import export as _export
 from conformer.plans import quality as _quality
 from conformer.plans import refresh as _refresh
 from conformer.plans import reports as _reports
@@ -311,3 +313,20 @@ def mapping_report_for_id(spark: SparkSession, tables_dir: str, map_id: int = 1)
 def bundle_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset sizes per mapping, to plan large report records."""
     return _reports.bundle_sizes(_r(spark, tables_dir))
+
+
+def catalog_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the standard report datasets in long form, numbered within its mapping."""
+    return _catalog.catalog_datasets(_r(spark, tables_dir))
+
+
+def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, render=None,
+                  state_dir: str | None = None) -> DataFrame:
+    """Write one document per mapping and return one status row per mapping.
+
+    ``out_dir`` defaults to a documents folder of this zone in the cluster's shared job folder.
+    """
+    from conformer.sources.versioned import job_root
+
+    out_dir = out_dir or f"{job_root(spark, tables_dir, 'report_export')}/documents"
+    return _export.report_export(spark, tables_dir, out_dir, render, state_dir=state_dir)

@@ -330,3 +330,20 @@ def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
     out_dir = out_dir or f"{job_root(spark, tables_dir, 'report_export')}/documents"
     return _export.report_export(spark, tables_dir, out_dir, render, state_dir=state_dir)
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+
+def organisation_refresh_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The change set kept current from the staging tables read as streams (processes what has arrived)."""
+    from conformer.streaming.refresh import run_organisation_refresh_stream
+
+    return run_organisation_refresh_stream(spark, tables_dir, state_dir=state_dir)
+
+
+def workflow_state_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Workflow states kept current from the history read as a stream (processes what has arrived)."""
+    from conformer.streaming.workflow import run_workflow_state_stream
+
+    return run_workflow_state_stream(spark, tables_dir, state_dir=state_dir)

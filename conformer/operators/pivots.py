@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,3 +79,61 @@ def tristate_pivot(
     if modified_col:
         out.append(F.col("latest_modified_on"))
     return grouped.select(*out)
+
+
+def latest_tristate_pivot(
+    df: DataFrame,
+    key: str,
+    specs: Sequence[AttributeSpec],
+    date_col: str,
+    type_col: str = "attr_type",
+    flag: str = "deleted",
+    modified_col: str | None = "modified_on",
+) -> DataFrame:
+    """``tristate_pivot`` over the rows on each type's newest live date, without a join back.
+
+    The first aggregate reduces the rows to one per (key, type, date) with the facts the pivot
+    needs; the second picks, per key and type, the newest date holding a live row and reads
+    those facts.  Both are combined map-side, so neither the full table nor a key's rows are
+    ever shuffled whole, however many versions one key has.
+    """
+    types = [s.attr_type for s in specs]
+    rows = df.where(F.col(type_col).isin(types))
+    live = F.col(flag) == F.lit(False)
+    value = F.coalesce(
+        *[F.when(F.col(type_col) == F.lit(s.attr_type), blank_to_null(s.value_col)) for s in specs]
+    )
+    blank = F.coalesce(
+        *[F.when(F.col(type_col) == F.lit(s.attr_type), blank_to_null(s.value_col).isNull()) for s in specs]
+    )
+    day_aggs = [
+        F.max(live).alias("_live"),
+        F.max(F.col(flag) == F.lit(True)).alias("_del"),
+        F.max(live & blank).alias("_blank"),
+        F.max(F.when(live, value)).alias("_value"),
+    ]
+    if modified_col:
+        day_aggs.append(F.max(modified_col).alias("_mod"))
+    days = rows.groupBy(key, type_col, date_col).agg(*day_aggs)
+
+    fields = [F.col(date_col), F.col("_del"), F.col("_blank"), F.col("_value")]
+    if modified_col:
+        fields.append(F.col("_mod"))
+    aggs = [
+        F.max(
+            F.when((F.col(type_col) == F.lit(s.attr_type)) & F.col("_live"), F.struct(*fields))
+        ).alias(f"_{s.name}")
+        for s in specs
+    ]
+    grouped = days.groupBy(key).agg(*aggs)
+
+    out = [F.col(key)]
+    for s in specs:
+        best = F.col(f"_{s.name}")
+        cleared = F.coalesce(best["_del"], F.lit(False)) | F.coalesce(best["_blank"], F.lit(False))
+        op = F.when(best.isNull(), F.lit(KEEP)).when(cleared, F.lit(CLEAR)).otherwise(F.lit(SET))
+        out += [op.alias(f"{s.name}_op"), F.when(op == F.lit(SET), best["_value"]).alias(f"{s.name}_value")]
+    if modified_col:
+        out.append(F.greatest(*[F.col(f"_{s.name}._mod") for s in specs]).alias("latest_modified_on"))
+    any_latest = reduce(lambda a, b: a | b, [F.col(f"_{s.name}").isNotNull() for s in specs])
+    return grouped.where(any_latest).select(*out)

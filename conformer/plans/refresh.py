@@ -26,7 +26,7 @@ from conformer.functions.values import (
     strict_int,
 )
 from conformer.operators.lookups import surrogate_key_lookup
-from conformer.operators.pivots import SET, AttributeSpec, conditional_pivot, tristate_pivot
+from conformer.operators.pivots import SET, AttributeSpec, conditional_pivot, latest_tristate_pivot
 from conformer.operators.update import keyed_update, new, old, tristate_patch, union_distinct
 from conformer.operators.versions import greatest_per_key, latest_effective, latest_sequence
 from conformer.sources.tables import Tables
@@ -150,8 +150,12 @@ def latest_effective_attributes(t: Tables) -> DataFrame:
 
 
 def attribute_pivot(t: Tables) -> DataFrame:
-    """Per entity, the set/clear/keep op and value of each pivoted attribute."""
-    return tristate_pivot(latest_effective_attributes(t), "entity_id", ATTRIBUTES)
+    """Per entity, the set/clear/keep op and value of each pivoted attribute.
+
+    Equal to ``tristate_pivot`` over ``latest_effective_attributes``, computed as two
+    map-side-combined aggregates instead of an aggregate joined back to the largest table.
+    """
+    return latest_tristate_pivot(t["entity_attribute"], "entity_id", ATTRIBUTES, "effective_date")
 
 
 def name_pivot(t: Tables) -> DataFrame:
@@ -305,9 +309,19 @@ def changed_businesses(t: Tables, p: RefreshParams = RefreshParams()) -> DataFra
     ).where(F.col("entity_changed") | F.col("attribute_changed"))
 
 
-def rejected_values(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
-    """Values the run would set but cannot convert; they become NULL and do not fail the run."""
-    rows = _business_rows(t, p)
+def business_rows(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+    """Change rows of the selected businesses plus the raw employee text, for reuse by a run."""
+    return _business_rows(t, p)
+
+
+def rejected_values(
+    t: Tables, p: RefreshParams = RefreshParams(), rows: DataFrame | None = None
+) -> DataFrame:
+    """Values the run would set but cannot convert; they become NULL and do not fail the run.
+
+    ``rows`` may hold this run's ``business_rows`` already computed.
+    """
+    rows = rows if rows is not None else _business_rows(t, p)
     employees = rows.where(
         F.col("_employees_raw").isNotNull() & F.col("employees").isNull()
     ).select(
@@ -391,14 +405,17 @@ def provider_description_conflicts(t: Tables, p: RefreshParams = RefreshParams()
 # Change set and target update
 
 
-def organisation_change_set(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+def organisation_change_set(
+    t: Tables, p: RefreshParams = RefreshParams(), rows: DataFrame | None = None
+) -> DataFrame:
     """Business and provider changes, one per registry key by a fixed preference.
 
     Business rows win over provider rows, then the greater liquidation date, registration
     number, name and type code (NULL lowest).  Ties among the rest are broken by the remaining
     columns, so the pick never depends on input order.
     """
-    biz = business_changes(t, p).select(
+    biz_rows = rows.drop("_employees_raw") if rows is not None else business_changes(t, p)
+    biz = biz_rows.select(
         "party_key",
         "source_system",
         F.lit("business").alias("origin"),
@@ -458,11 +475,14 @@ def apply_changes(
 
 
 def refreshed_organisation(
-    t: Tables, p: RefreshParams = RefreshParams(), target: DataFrame | None = None
+    t: Tables,
+    p: RefreshParams = RefreshParams(),
+    target: DataFrame | None = None,
+    rows: DataFrame | None = None,
 ) -> DataFrame:
     """The new organisation snapshot as a lazy plan, with the ``_matched`` marker."""
     target = target if target is not None else t["organisation"]
-    return apply_changes(target, organisation_change_set(t, p), p)
+    return apply_changes(target, organisation_change_set(t, p, rows), p)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -585,10 +605,14 @@ def run_refresh(
     t = Tables(spark, tables_dir)
     root = state_dir or job_root(spark, tables_dir, "organisation_refresh")
     label = version or f"run-{p.run_ts:%Y%m%dT%H%M%S}-since-{p.since:%Y%m%dT%H%M%S}"
+    # The business branch is the costly part; it is computed once, written to the run's work
+    # folder (which also cuts its lineage), and both outputs read it from there.
+    work = VersionedTable(spark, f"{root}/work/business_rows").write(business_rows(t, p), label)
+    rows = spark.read.parquet(work.path)
     VersionedTable(spark, f"{root}/rejected_values").write(
-        rejected_values(t, p), label, mark=p.run_ts
+        rejected_values(t, p, rows), label, mark=p.run_ts
     )
-    snapshot = refreshed_organisation(t, p, target).drop("_matched")
+    snapshot = refreshed_organisation(t, p, target, rows).drop("_matched")
     commit = VersionedTable(spark, f"{root}/organisation").write(snapshot, label, mark=p.run_ts)
     return spark.read.parquet(commit.path)
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from conformer.functions.json_fields import is_json_object, json_string_field
 from conformer.operators.lookups import code_lookup, existence_join
+from conformer.operators.running import max_before
 from conformer.operators.versions import greatest_per_key
 from conformer.sources.tables import Tables
 
@@ -174,18 +175,13 @@ def malformed_history_payloads(t: Tables) -> DataFrame:
 def history_late_rows(t: Tables) -> DataFrame:
     """Rows whose time is earlier than that of a lower-id row of the same object.
 
-    The latest earlier-id time is a running maximum over the object's rows in id order.
+    The latest earlier-id time is a running maximum over the object's rows in id order,
+    computed in id blocks so that a very active object does not land in one task.
     """
-    from pyspark.sql import Window
-
-    h = t["object_history"].where(F.col("changed_at").isNotNull())
-    w = (
-        Window.partitionBy("object_id", "object_type_id")
-        .orderBy("history_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    h = t["object_history"].where(F.col("changed_at").isNotNull()).select(
+        "history_id", "object_id", "object_type_id", "changed_at"
     )
-    prior = F.max("changed_at").over(w)
-    late = h.select("history_id", "object_id", "object_type_id", "changed_at", prior.alias("_prior"))
+    late = max_before(h, ["object_id", "object_type_id"], "history_id", "changed_at", "_prior")
     late = late.where(F.col("_prior") > F.col("changed_at"))
     # Whole seconds between two zone-less times; the difference is positive, so truncation is
     # rounding down.

@@ -76,3 +76,17 @@ def test_ordinals_exact_with_one_hot_key(spark):
         assert keys == sorted(keys), k
     assert len(got) == len(rows)
     assert Counter((r.k, r.a, r.b) for r in got) == Counter(rows)
+
+
+def test_running_max_in_blocks_matches_window(spark):
+    from pyspark.sql import Window
+
+    from conformer.operators.running import max_before
+
+    # Made-up history: object 1 holds most rows, ids are unique and times jump back and forth.
+    rows = [(i, 1 if i % 4 else 2 + i % 5, None if i % 17 == 0 else (i * 7919) % 1000) for i in range(5000)]
+    df = spark.createDataFrame(rows, "id long, k int, v int")
+    got = max_before(df, ["k"], "id", "v", "prior", block=64)
+    w = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("prior", F.max("v").over(w))
+    assert sorted(got.collect()) == sorted(expected.collect())

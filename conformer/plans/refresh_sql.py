@@ -329,3 +329,23 @@ UNION ALL SELECT 'rejected_values', count(*) FROM ({REJECTED_VALUES}) rv
 UNION ALL
 {_op_counts()}
 """
+
+
+def _sql_ts(value: str) -> str:
+    return f"TIMESTAMP '{value}'"
+
+
+def catch_up_sql(marks: tuple[str, ...]) -> str:
+    """Replayed runs: run i refreshes the output of run i-1 with since = mark i-1, run_ts = mark i."""
+    current = "organisation"
+    for since, run_ts in zip(marks, marks[1:]):
+        step = _refreshed().replace(SINCE, _sql_ts(since)).replace(RUN_TS, _sql_ts(run_ts))
+        step = step.replace("FROM organisation o\n", f"FROM ({current}) o\n")
+        current = f"SELECT * EXCLUDE (matched) FROM ({step}) r"
+    return current
+
+
+CATCH_UP_MARKS = tuple(f"{m} 00:00:00" for m in (
+    "2024-07-01", "2024-08-01", "2024-09-01", "2024-10-01", "2024-11-01", "2024-12-01", "2025-01-01"
+))
+REFRESH_CATCH_UP = catch_up_sql(CATCH_UP_MARKS)

@@ -28,6 +28,7 @@ CASES = {
     "changed_businesses": (Q.changed_businesses, S.CHANGED_BUSINESSES),
     "organisation_change_set": (Q.organisation_change_set, S.ORGANISATION_CHANGE_SET),
     "organisation_refresh": (Q.organisation_refresh, S.ORGANISATION_REFRESH),
+    "refresh_catch_up": (Q.refresh_catch_up, S.REFRESH_CATCH_UP),
 }
 
 

@@ -27,7 +27,7 @@ from conformer.functions.values import (
 )
 from conformer.operators.lookups import surrogate_key_lookup
 from conformer.operators.pivots import SET, AttributeSpec, conditional_pivot, latest_tristate_pivot
-from conformer.operators.update import keyed_update, new, old, tristate_patch, union_distinct
+from conformer.operators.update import keyed_update, new, old, tristate_patch
 from conformer.operators.versions import greatest_per_key, latest_effective, latest_sequence
 from conformer.sources.tables import Tables
 from conformer.sources.versioned import VersionedTable, job_root
@@ -436,7 +436,8 @@ def organisation_change_set(
         F.lit(None).cast("string").alias("type_code"),
         F.lit(None).cast("timestamp_ntz").alias("liquidation_date"),
     )
-    rows = union_distinct(biz, prov)
+    # Exact repeats need no separate distinct: the pick below keeps one whole row per key.
+    rows = biz.unionByName(prov)
     order = [
         F.col("origin") == F.lit("business"),
         "liquidation_date",

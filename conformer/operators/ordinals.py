@@ -32,9 +32,10 @@ def ordinal_within(
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its ``keys`` group in ``order``.
 
-    ``keys`` must not be NULL.  Rows equal in every column are numbered in arbitrary order among themselves, which yields
-    the same output rows either way.  ``order`` entries may be columns with their own
-    direction and NULL placement; all other columns are appended ascending as tie-breakers.
+    ``keys`` must not be NULL.  Rows equal in every column are numbered in arbitrary order
+    among themselves, which yields the same output rows either way.  ``order`` entries may be
+    columns with their own direction and NULL placement; all other columns are appended
+    ascending as tie-breakers.
     """
     keys = list(keys)
     spark = df.sparkSession

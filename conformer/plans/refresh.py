@@ -190,7 +190,9 @@ def type_code_translation(t: Tables, p: RefreshParams = RefreshParams(), pivot:
     codes = pivot.where(F.col("type_op") == F.lit(SET)).select(
         "entity_id", F.col("type_value").alias("source_code")
     )
-    joined = codes.join(_type_crosswalk(t, p), on="source_code", how="left")
+    # The crosswalk is a fixed list of codes (tens of rows at any data size), so it is broadcast
+    # and the per-entity side is never shuffled for this lookup.
+    joined = codes.join(F.broadcast(_type_crosswalk(t, p)), on="source_code", how="left")
     return joined.select(
         "entity_id",
         "source_code",

@@ -90,8 +90,10 @@ def workflow_positions(t: Tables) -> DataFrame:
     rows, and every status row, repeats included, comes out once.
     """
     ws = t["workflow_status"]
-    stages = _defined_codes(t, STAGE_DOMAIN, "_stage_code").withColumn("_stage_ok", F.lit(True))
-    flows = _defined_codes(t, WORKFLOW_DOMAIN, "_flow_code").withColumn("_flow_ok", F.lit(True))
+    # Workflow definitions come from the crosswalk, a fixed list of codes whatever the data size,
+    # so they are broadcast and the status rows are not shuffled for these lookups.
+    stages = F.broadcast(_defined_codes(t, STAGE_DOMAIN, "_stage_code").withColumn("_stage_ok", F.lit(True)))
+    flows = F.broadcast(_defined_codes(t, WORKFLOW_DOMAIN, "_flow_code").withColumn("_flow_ok", F.lit(True)))
     j = ws.join(stages, ws["stage_id"].cast("string") == stages["_stage_code"], "left").join(
         flows, ws["workflow_id"].cast("string") == flows["_flow_code"], "left"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from conformer.functions.values import is_blank
 from conformer.plans import refresh as R
-from conformer.plans.refresh import ATTRIBUTES, BUSINESS_KIND, RefreshParams, ts_lit
+from conformer.plans.refresh import ATTRIBUTES, RefreshParams, ts_lit
 from conformer.sources.tables import Tables
 
 KINDS = ("B", "P")

@@ -85,38 +85,70 @@ def _unwrap(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col("_table") == F.lit(name)).select(*SCHEMAS[name].fieldNames())
 
 
+# Landed rows are spread over this many hash buckets of their natural id, so a micro-batch reads
+# only the buckets its ids fall in.
+LANDED_BUCKETS = 64
+
+
+def _bucket_of(c) -> "F.Column":
+    return F.pmod(F.xxhash64(c), F.lit(LANDED_BUCKETS)).cast("int")
+
+
+def _natural_id(name: str):
+    if name == "ref_data":
+        return split_packed_key("field_code", "|")[1]
+    return F.col("entity_id")
+
+
 class LandedTables:
-    """Append-only staging tables built from stream batches, with a commit log per batch."""
+    """Append-only staging tables built from stream batches, with a commit log per batch.
+
+    Each table is one folder partitioned by ``_bucket`` (hash of the row's natural id) and
+    ``_batch`` (a tag unique to one landing attempt).  Readers keep only batch tags recorded in
+    the commit log, so files of an attempt that stopped before its commit are never read, and a
+    replayed batch lands under a fresh tag.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = VersionedTable(spark, f"{self.root}/_batches")
 
-    def _paths(self) -> dict[str, list[str]]:
-        paths: dict[str, list[str]] = {n: [] for n in STREAMED_TABLES}
-        for c in self.log.commits():
-            for name, path in json.loads(c.note or "{}").items():
-                paths[name].append(path)
-        return paths
+    def _tags(self) -> list[str]:
+        return [json.loads(c.note)["tag"] for c in self.log.commits() if c.note]
 
     def land(self, batch_id: int, batch: DataFrame) -> None:
         label = f"batch-{batch_id:012d}"
         if self.log.find(label) is not None:
             return
-        landed = {}
+        tag = f"{label}-{uuid.uuid4().hex[:12]}"
         for name in STREAMED_TABLES:
-            path = f"{self.root}/{name}/{label}-{uuid.uuid4().hex[:12]}"
-            _unwrap(batch, name).write.mode("errorifexists").parquet(path)
-            landed[name] = path
+            rows = _unwrap(batch, name)
+            rows.select(
+                "*", _bucket_of(_natural_id(name)).alias("_bucket"), F.lit(tag).alias("_batch")
+            ).write.mode("append").partitionBy("_bucket", "_batch").parquet(f"{self.root}/{name}")
         marker = self.spark.createDataFrame([], "x int")
-        self.log.write(marker, label, note=json.dumps(landed))
-
-    def table(self, name: str) -> DataFrame:
-        paths = self._paths()[name]
-        if not paths:
+        self.log.write(marker, label, note=json.dumps({"tag": tag}))
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+    def table(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """Committed landed rows of a table, optionally only those in the given buckets."""
+        tags = self._tags()
+        path = f"{self.root}/{name}"
+        if not tags or not self._exists(path):
             return self.spark.createDataFrame([], SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        schema = T.StructType(
+            SCHEMAS[name].fields
+            + [T.StructField("_bucket", T.IntegerType()), T.StructField("_batch", T.StringType())]
+        )
+        df = self.spark.read.schema(schema).parquet(path).where(F.col("_batch").isin(tags))
+        if buckets is not None:
+            df = df.where(F.col("_bucket").isin(buckets))
+        return df.select(*SCHEMAS[name].fieldNames())
 
 
 def touched_ids(batch: DataFrame, landed: "LandedTables") -> DataFrame:
@@ -157,9 +189,12 @@ def change_set_for(t: Tables, landed: LandedTables, ids: DataFrame, p: RefreshPa
         .unionByName(ids.select("natural_id"))
         .distinct()
     )
+    # At most LANDED_BUCKETS small integers: the buckets whose landed rows can matter.
+    buckets = [r.b for r in all_ids.select(_bucket_of(F.col("natural_id")).alias("b")).distinct().collect()]
     frames = {}
     for name in STREAMED_TABLES:
-        df = landed.table(name)
+        # Case rows are found through their case ids, which may name other entities.
+        df = landed.table(name, None if name == "case_attribute" else buckets)
         if name == "ref_data":
             _, provider_id = split_packed_key("field_code", "|")
             df = df.join(all_ids, provider_id == all_ids["natural_id"], "left_semi")

@@ -22,7 +22,7 @@ from conformer.plans.reports import (
     subjects,
     valid_workflow_objects,
 )
-from conformer.sources.tables import SCHEMAS, Tables, table_path
+from conformer.sources.tables import Tables, table_path
 from conformer.sources.versioned import job_root
 from conformer.streaming.state import KeyedState, stream_table
 

@@ -344,3 +344,20 @@ def staging_profile_approx(t: Tables, rsd: float = SKETCH_RSD) -> DataFrame:
             g.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.inline(entries))
         )
     return _union(frames).select("table_name", "column_name", "rows", "nulls", "approx_distinct")
+
+
+def provider_role_matrix(t: Tables) -> DataFrame:
+    """Per provider id and role of the reference data: rows, live and deleted rows, distinct
+    descriptions and the latest change, to review provider feeds before a refresh.
+
+    Every reference-data row counts, whatever its role or id prefix; a field code without a
+    separator has the empty role.
+    """
+    d = F.col("deleted")
+    return R.provider_keys(t).groupBy("provider_id", "role").agg(
+        F.count(F.lit(1)).alias("rows"),
+        _count(d == F.lit(False)).alias("live"),
+        _count(d == F.lit(True)).alias("deleted"),
+        F.countDistinct("description").alias("descriptions"),
+        F.max("modified_on").alias("latest_modified_on"),
+    )

@@ -169,3 +169,13 @@ STAGING_QUALITY_REPORT = "\nUNION ALL\n".join(
         for name, cond in checks.items()
     ]
 )
+
+PROVIDER_ROLE_MATRIX = f"""
+SELECT provider_id, role, count(*) AS "rows",
+       count(*) FILTER (WHERE deleted = false) AS live,
+       count(*) FILTER (WHERE deleted = true) AS deleted,
+       count(DISTINCT description) AS descriptions,
+       max(modified_on) AS latest_modified_on
+FROM ({PROVIDER_KEYS}) k
+GROUP BY provider_id, role
+"""

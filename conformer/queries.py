@@ -223,6 +223,11 @@ def staging_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.staging_quality_report(Tables(spark, tables_dir))
 
 
+def provider_role_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, live and deleted rows and descriptions per provider id and role."""
+    return _quality.provider_role_matrix(Tables(spark, tables_dir))
+
+
 def staging_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact row and NULL counts and sketched distinct counts per staging column."""
     return _quality.staging_profile_approx(Tables(spark, tables_dir))

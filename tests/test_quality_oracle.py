@@ -33,6 +33,7 @@ CASES = {
     "staging_change_volume": (Q.staging_change_volume, S.STAGING_CHANGE_VOLUME),
     "staging_duplicate_rows": (Q.staging_duplicate_rows, S.STAGING_DUPLICATE_ROWS),
     "staging_quality_report": (Q.staging_quality_report, S.STAGING_QUALITY_REPORT),
+    "provider_role_matrix": (Q.provider_role_matrix, S.PROVIDER_ROLE_MATRIX),
 }
 
 

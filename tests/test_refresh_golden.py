@@ -116,3 +116,19 @@ def test_refresh_properties(spark):
     # Applying the same run again to its own output changes nothing.
     again = R.refreshed_organisation(t, target=snapshot).drop("_matched")
     assert sorted(again.collect()) == sorted(snapshot.collect())
+
+
+def test_catch_up_resumes_from_committed_runs(spark, scratch_dir):
+    from conformer import queries as Q
+    from conformer.sources.versioned import VersionedTable
+
+    tables_dir = str(data_dir() / "sf0.001")
+    first = Q.refresh_catch_up(spark, tables_dir, state_dir=scratch_dir)
+    log = VersionedTable(spark, f"{scratch_dir}/organisation")
+    committed = log.commits()
+    assert len(committed) == 6
+    assert [c.mark for c in committed] == [dt.datetime(2024, m, 1) for m in range(8, 13)] + [dt.datetime(2025, 1, 1)]
+    # A rerun finds every run committed, writes nothing new and returns the same snapshot.
+    again = Q.refresh_catch_up(spark, tables_dir, state_dir=scratch_dir)
+    assert len(log.commits()) == 6
+    assert sorted(again.collect()) == sorted(first.collect())

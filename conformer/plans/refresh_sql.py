@@ -349,3 +349,11 @@ CATCH_UP_MARKS = tuple(f"{m} 00:00:00" for m in (
     "2024-07-01", "2024-08-01", "2024-09-01", "2024-10-01", "2024-11-01", "2024-12-01", "2025-01-01"
 ))
 REFRESH_CATCH_UP = catch_up_sql(CATCH_UP_MARKS)
+
+PROVIDER_DESCRIPTION_CONFLICTS = f"""
+SELECT provider_id, count(DISTINCT description) AS descriptions, max(description) AS chosen
+FROM ({DATA_ROLE_PROVIDERS}) d
+WHERE description IS NOT NULL
+GROUP BY provider_id
+HAVING count(DISTINCT description) >= 2
+"""

@@ -217,3 +217,13 @@ FROM (
 ) g
 WHERE versions >= 2
 """
+
+# Status rows of an export with the default renderer: every document is written.
+REPORT_EXPORT = """
+SELECT map_id,
+       CAST(map_id AS VARCHAR) || '_' || regexp_replace(max(map_name), '[^A-Za-z0-9._-]', '_', 'g') || '.json'
+         AS document_name,
+       'ok' AS status, CAST(NULL AS VARCHAR) AS message
+FROM mapping_details
+GROUP BY map_id
+"""

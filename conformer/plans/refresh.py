@@ -632,26 +632,31 @@ def organisation_refresh(
     return run_refresh(spark, tables_dir, RefreshParams(since=since, run_ts=run_ts, task=task), state_dir)
 
 
-def refresh_catch_up(
+CATCH_UP_MARKS = tuple(
+    dt.datetime(y, m, 1)
+    for y, m in [(2024, 7), (2024, 8), (2024, 9), (2024, 10), (2024, 11), (2024, 12), (2025, 1)]
+)
+
+
+def catch_up_versions(
     spark: SparkSession,
     tables_dir: str,
-    marks: tuple[dt.datetime, ...] = tuple(dt.datetime(y, m, 1) for y, m in [
-        (2024, 7), (2024, 8), (2024, 9), (2024, 10), (2024, 11), (2024, 12), (2025, 1)
-    ]),
+    marks: tuple[dt.datetime, ...] = CATCH_UP_MARKS,
     task: str = DEFAULT_TASK,
     state_dir: str | None = None,
-) -> DataFrame:
-    """Replay missed runs in order: run i uses mark i-1 as its last-run time and mark i as now.
+) -> list[tuple[dt.datetime, str]]:
+    """Replay missed runs in order and return (run mark, snapshot path) of every run.
 
-    Each run reads the snapshot committed by the run before and commits its own version, so a
-    stopped replay resumes after the last completed run.  Progress is found in the commit log:
-    a run counts as done when a version with its label is committed.
+    Run i uses mark i-1 as its last-run time and mark i as now, on the snapshot committed by
+    the run before.  Each run commits its own version, so a stopped replay resumes after the
+    last completed run: a run counts as done when a version with its label is committed.
     """
     root = state_dir or job_root(spark, tables_dir, "refresh_catch_up")
     t = Tables(spark, tables_dir)
     snapshots = VersionedTable(spark, f"{root}/organisation")
     chain = "-".join(f"{m:%Y%m%d}" for m in marks)
     current = t["organisation"]
+    out = []
     for i in range(1, len(marks)):
         label = f"{chain}-run{i}"
         done = snapshots.find(label)
@@ -660,4 +665,19 @@ def refresh_catch_up(
             snapshot = refreshed_organisation(t, p, current).drop("_matched")
             done = snapshots.write(snapshot, label, mark=marks[i])
         current = spark.read.parquet(done.path)
-    return current
+        out.append((marks[i], done.path))
+    return out
+
+
+def refresh_catch_up(
+    spark: SparkSession,
+    tables_dir: str,
+    marks: tuple[dt.datetime, ...] = CATCH_UP_MARKS,
+    task: str = DEFAULT_TASK,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """The snapshot after replaying the missed runs over ``marks`` (see ``catch_up_versions``)."""
+    versions = catch_up_versions(spark, tables_dir, marks, task, state_dir)
+    if not versions:
+        return Tables(spark, tables_dir)["organisation"]
+    return spark.read.parquet(versions[-1][1])

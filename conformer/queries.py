@@ -39,6 +39,13 @@ def refresh_catch_up(spark: SparkSession, tables_dir: str, state_dir: str | None
     return _refresh.refresh_catch_up(spark, tables_dir, state_dir=state_dir)
 
 
+def snapshot_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Validity intervals of every organisation row across the replayed monthly runs."""
+    from conformer.plans.history import snapshot_history as history
+
+    return history(spark, tables_dir, state_dir=state_dir)
+
+
 def business_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Change rows of live businesses whose entity or latest attributes changed."""
     return _refresh.business_changes(Tables(spark, tables_dir), _p(since))

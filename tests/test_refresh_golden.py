@@ -6,6 +6,7 @@ All rows below are made up for the test.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -132,3 +133,28 @@ def test_catch_up_resumes_from_committed_runs(spark, scratch_dir):
     again = Q.refresh_catch_up(spark, tables_dir, state_dir=scratch_dir)
     assert len(log.commits()) == 6
     assert sorted(again.collect()) == sorted(first.collect())
+
+
+def test_snapshot_history_matches_brute_force(spark, scratch_dir):
+    from conformer import queries as Q
+    from conformer.plans.history import KEYS, VALUE_COLUMNS
+    from conformer.plans.refresh import CATCH_UP_MARKS, catch_up_versions
+
+    tables_dir = str(data_dir() / "odd")
+    got = Q.snapshot_history(spark, tables_dir, state_dir=scratch_dir).collect()
+    # Brute force over the collected versions: one interval per run of equal values per key.
+    versions = [(CATCH_UP_MARKS[0], Tables(spark, tables_dir)["organisation"])]
+    versions += [(m, spark.read.parquet(p)) for m, p in catch_up_versions(spark, tables_dir, state_dir=scratch_dir)]
+    per_key: dict[tuple, list] = {}
+    for mark, df in versions:
+        for r in df.collect():
+            per_key.setdefault(tuple(r[k] for k in KEYS), []).append((mark, tuple(r[c] for c in VALUE_COLUMNS)))
+    expected = []
+    for key, seq in per_key.items():
+        seq.sort(key=lambda x: x[0])
+        starts = [i for i, (m, v) in enumerate(seq) if i == 0 or v != seq[i - 1][1]]
+        for j, i in enumerate(starts):
+            end = seq[starts[j + 1]][0] if j + 1 < len(starts) else None
+            expected.append((*key, seq[i][0], end, *seq[i][1]))
+    assert Counter(tuple(r) for r in got) == Counter(expected)
+    assert any(r.valid_to is not None for r in got)

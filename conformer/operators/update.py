@@ -77,3 +77,40 @@ def old(c: str) -> Column:
 def new(c: str) -> Column:
     """The change set's value of a column inside ``keyed_update`` assignments."""
     return F.col(f"_new_{c}")
+
+
+def snapshot_diff(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], columns: Sequence[str], as_text
+) -> DataFrame:
+    """(keys, column_name, old_value, new_value) for every value that differs between snapshots.
+
+    One full outer join on the keys; a key present on one side only gives a row per column with
+    NULL on the other side, marked ``column_name = '<row>'`` with 'absent' or 'present' values.
+    NULL equals NULL.  ``as_text(column, dtype)`` renders values as text.
+    """
+    keys = list(keys)
+    b = before.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in columns], F.lit(True).alias("_in_b"))
+    a = after.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in columns], F.lit(True).alias("_in_a"))
+    joined = b.join(a, keys, "full_outer")
+    in_b, in_a = F.col("_in_b").isNotNull(), F.col("_in_a").isNotNull()
+    presence = F.when(
+        in_b != in_a,
+        F.struct(
+            F.lit("<row>").alias("column_name"),
+            F.when(in_b, F.lit("present")).otherwise(F.lit("absent")).alias("old_value"),
+            F.when(in_a, F.lit("present")).otherwise(F.lit("absent")).alias("new_value"),
+        ),
+    )
+    entries = [presence] + [
+        F.when(
+            in_b & in_a & ~F.col(f"_b_{c}").eqNullSafe(F.col(f"_a_{c}")),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                as_text(F.col(f"_b_{c}"), before.schema[c].dataType).alias("old_value"),
+                as_text(F.col(f"_a_{c}"), after.schema[c].dataType).alias("new_value"),
+            ),
+        )
+        for c in columns
+    ]
+    changed = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return joined.select(*keys, F.inline(changed))

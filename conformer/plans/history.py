@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from conformer.plans.refresh import CATCH_UP_MARKS, DEFAULT_TASK, catch_up_versions, ts_lit
+from conformer.operators.update import snapshot_diff
+from conformer.plans.refresh import CATCH_UP_MARKS, DEFAULT_TASK, _as_text, catch_up_versions, ts_lit
 from conformer.sources.tables import SCHEMAS, Tables
 
 KEYS = ("party_key", "source_system")
@@ -48,3 +49,21 @@ def snapshot_history(
     return changes.select(
         *KEYS, F.col("_mark").alias("valid_from"), valid_to.alias("valid_to"), *VALUE_COLUMNS
     )
+
+
+def catch_up_diff(
+    spark: SparkSession,
+    tables_dir: str,
+    marks: tuple[dt.datetime, ...] = CATCH_UP_MARKS,
+    task: str = DEFAULT_TASK,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Every value the replayed runs changed: the input table against the last committed snapshot.
+
+    Audit stamps included, so a row rewritten with equal values still shows its new stamp.
+    """
+    versions = catch_up_versions(spark, tables_dir, marks, task, state_dir)
+    before = Tables(spark, tables_dir)["organisation"]
+    after = spark.read.parquet(versions[-1][1]) if versions else before
+    columns = [*VALUE_COLUMNS, *AUDIT]
+    return snapshot_diff(before, after, KEYS, columns, _as_text)

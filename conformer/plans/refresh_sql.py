@@ -357,3 +357,24 @@ WHERE description IS NOT NULL
 GROUP BY provider_id
 HAVING count(DISTINCT description) >= 2
 """
+
+_DIFF_COLUMNS = _AUDITED + (("created_by", "text"), ("created_on", "ts"), ("modified_by", "text"), ("modified_on", "ts"))
+
+SNAPSHOT_DIFF = f"""
+WITH a AS MATERIALIZED ({REFRESH_CATCH_UP}),
+b AS MATERIALIZED (SELECT * FROM organisation)
+""" + "\nUNION ALL\n".join(
+    [
+        f"""SELECT b.party_key, b.source_system, '{c}' AS column_name,
+       {_audit_text('b.' + c, k)} AS old_value, {_audit_text('a.' + c, k)} AS new_value
+FROM b JOIN a ON a.party_key = b.party_key AND a.source_system = b.source_system
+WHERE b.{c} IS DISTINCT FROM a.{c}"""
+        for c, k in _DIFF_COLUMNS
+    ]
+    + [
+        """SELECT b.party_key, b.source_system, '<row>', 'present', 'absent' FROM b
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.party_key = b.party_key AND a.source_system = b.source_system)""",
+        """SELECT a.party_key, a.source_system, '<row>', 'absent', 'present' FROM a
+WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.party_key = b.party_key AND a.source_system = b.source_system)""",
+    ]
+)

@@ -46,6 +46,13 @@ def snapshot_history(spark: SparkSession, tables_dir: str, state_dir: str | None
     return history(spark, tables_dir, state_dir=state_dir)
 
 
+def snapshot_diff(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Values that differ between the organisation table and the snapshot after the replayed runs."""
+    from conformer.plans.history import catch_up_diff
+
+    return catch_up_diff(spark, tables_dir, state_dir=state_dir)
+
+
 def business_changes(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Change rows of live businesses whose entity or latest attributes changed."""
     return _refresh.business_changes(Tables(spark, tables_dir), _p(since))

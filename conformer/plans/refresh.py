@@ -230,9 +230,25 @@ def insolvency_date_rows(t: Tables) -> DataFrame:
     )
 
 
+def _case_insolvency_dates(t: Tables) -> DataFrame:
+    """Per case: the greatest parsed date among its live insolvency-date rows at the highest
+    live sequence number.  Two combined aggregates, so the case rows are never joined back."""
+    rows = t["case_attribute"].where(
+        (F.col("attr_type") == F.lit(INSOLVENCY_DATE_ATTR))
+        & (F.col("deleted") == F.lit(False))
+        & F.col("seq").isNotNull()
+    )
+    per_seq = rows.groupBy("case_id", "seq").agg(
+        F.max(date_start(strict_date("free_value"))).alias("_date")
+    )
+    best = per_seq.groupBy("case_id").agg(F.max(F.struct("seq", "_date")).alias("_best"))
+    return best.select("case_id", F.col("_best._date").alias("parsed_date"))
+
+
 def insolvency_dates(t: Tables) -> DataFrame:
     """Per entity with a live insolvency case: the latest parsed date and the number of cases."""
-    return insolvency_date_rows(t).groupBy("entity_id").agg(
+    cases = _live_insolvency_cases(t).join(_case_insolvency_dates(t), "case_id", "left")
+    return cases.groupBy("entity_id").agg(
         F.max("parsed_date").alias("liquidation_date"),
         F.countDistinct("case_id").alias("cases"),
     )

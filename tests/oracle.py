@@ -10,7 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from conformer.sources.tables import SCHEMAS
 
 
 def duckdb_for(tables_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -67,4 +66,4 @@ def assert_same(df: DataFrame, con, sql: str, label: str = "") -> int:
     return sum(got.values())
 
 
-__all__ = ["duckdb_for", "assert_same", "spark_rows", "SCHEMAS"]
+__all__ = ["duckdb_for", "assert_same", "spark_rows"]

@@ -253,7 +253,7 @@ def staging_duplicate_rows(t: Tables) -> DataFrame:
     return _union(frames)
 
 
-def _checks_of(name: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
+def _table_checks(name: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """(table_name, check, rows) for the given conditions plus NULL flags and repeated rows."""
     counts = df.agg(*[_count(c).alias(k) for k, c in checks.items()])
     stacked = counts.select(
@@ -310,7 +310,7 @@ def staging_quality_report(t: Tables) -> DataFrame:
             "null_modified_on": F.col("modified_on").isNull(),
         },
     }
-    return _union([_checks_of(name, t[name], checks) for name, checks in specs.items()])
+    return _union([_table_checks(name, t[name], checks) for name, checks in specs.items()])
 
 
 def staging_profile_approx(t: Tables, rsd: float = SKETCH_RSD) -> DataFrame:

@@ -18,19 +18,14 @@ from functools import lru_cache
 import numpy as np
 from pyspark.sql import DataFrame
 
-from conformer.llm.text import Memo, map_texts
+from conformer.llm.text import Memo, byte_alphabet, map_texts
 
+#: A word with its leading space, which the pre-tokenizer leaves whole.
+WORD = re.compile(rb" ?[A-Za-z]+")
 #: White space beyond ASCII, whose last byte may also end a letter.
 WIDE_SPACE = re.compile("[\x85\xa0  -     　]")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class FragmentBpe:
     """Encodes and decodes whole texts through independently encoded fragments."""
 
@@ -43,6 +38,7 @@ class FragmentBpe:
         self.library.no_padding()
         alphabet = byte_alphabet()
         parsed = json.loads(config)
+        self.model, self.space = self.library.model, next(c for c, b in alphabet.items() if b == 0x20)
         self.id_bytes = {i: bytes(alphabet[c] for c in token) for token, i in parsed["model"]["vocab"].items()}
         self.id_bytes |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
         joined = np.zeros((256, 256), bool)
@@ -58,7 +54,10 @@ class FragmentBpe:
         self.known = Memo(self._encode)
 
     def _encode(self, fragment: bytes) -> tuple[int, str, bytes]:
-        ids = self.library.encode(fragment.decode("utf-8", "replace"), add_special_tokens=False).ids
+        if WORD.fullmatch(fragment):
+            ids = [t.id for t in self.model.tokenize(fragment.decode().replace(" ", self.space))]
+        else:
+            ids = self.library.encode(fragment.decode("utf-8", "replace"), add_special_tokens=False).ids
         return len(ids), ",".join(map(str, ids)), self.decode_bytes(ids)
 
     def decode_bytes(self, ids: list[int]) -> bytes:

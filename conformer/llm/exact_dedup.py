@@ -1,7 +1,7 @@
 """Exact deduplication by content hash, with the bytes of equal hashes compared.
 
-Small rows (id and 128-bit hash) find the hashes that occur more than once.  Only texts with such
-a hash are moved: they are grouped by hash and text, which compares their bytes, so two different
+Small rows (id and 128-bit hash) find the hashes that occur more than once.  Texts with such a hash
+are stored as a work table and grouped by hash and text, which compares their bytes, so two different
 texts with one hash end up in different groups.  Both groupings combine within each task before
 the shuffle, and a group of any size crosses it as one row per task.
 """
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from conformer.llm.text import free_name
+from conformer.sources.scratch import stored
+
 
 def _hashed(docs: DataFrame) -> DataFrame:
     text = F.coalesce(docs["text"].cast("string"), F.lit(""))
@@ -29,14 +32,15 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     pick = {"smallest": F.min, "largest": F.max}[keep]
     rows = _hashed(docs)
     repeated = rows.groupBy("content_hash").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("content_hash")
-    single = rows.join(repeated, "content_hash", "left_anti").select(
+    digests = rows.select("content_hash", "doc_id", F.sha2("text", 256).alias("text_sha256"))
+    single = digests.join(repeated, "content_hash", "left_anti").select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
-        F.sha2("text", 256).alias("text_sha256"),
+        "text_sha256",
     )
-    copies = rows.join(repeated, "content_hash", "left_semi")
+    copies = stored(rows.join(repeated, "content_hash", "left_semi"), "copies")
     groups = copies.groupBy("content_hash", "text").agg(
         pick("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
@@ -52,12 +56,18 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
 
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns unchanged."""
-    return keep_rows(docs, exact_groups(docs, keep).filter(~F.col("kept")).select("doc_id"))
+    return drop_ids(docs, exact_groups(docs, keep).filter(~F.col("kept")).select("doc_id"))
 
 
-def keep_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, and with one row left of each id that repeats."""
-    left = docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), docs["doc_id"].eqNullSafe(F.col("dropped_id")), "left_anti")
-    repeated = left.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.col("doc_id").alias("repeated_id"))
-    same = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
-    return left.join(repeated, same, "left_anti").unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the ``ids`` (one column), and with one row left of each id that repeats."""
+    listed, own = free_name(docs, "listed_id"), docs["doc_id"]
+    dropped = stored(ids.toDF(listed).distinct(), "dropped")
+    left = docs.join(dropped, own.eqNullSafe(dropped[listed]), "left_anti")
+    counts = docs.groupBy(own.alias(listed)).agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(counts.filter("n > 1").select(listed), "repeated")
+    if repeated.isEmpty():
+        return left
+    same = F.col("doc_id").eqNullSafe(F.col(listed))
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, same, "left_anti").unionByName(once)

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from conformer.llm.text import Memo, expand_texts
+from conformer.llm.text import Memo, byte_alphabet, expand_texts
 from conformer.sources.scratch import stored
 
 
@@ -31,6 +31,7 @@ from conformer.sources.scratch import stored
 #: the kinds, except in contractions and special tokens, so words with ' or <| are left whole.
 LETTERS, SIGNS = rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])", rb"[!-&(-@[-`{-~]"
 PLAIN = re.compile(rb"(?!.*<\|)(?:%b|%b)+" % (LETTERS, SIGNS))
+SIGNS_ONLY = re.compile(SIGNS)
 RUNS = re.compile(rb"%b+|%b+" % (LETTERS, SIGNS))
 
 
@@ -49,13 +50,23 @@ class WordIds:
         self.library = Tokenizer.from_str(config)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known, self.runs = Memo(self._word), Memo(self._encode)
+        self.model = self.library.model
+        self.shown = {b: c for c, b in byte_alphabet().items()}
+        self.known, self.runs = Memo(self._word), Memo(self._run)
 
     def _word(self, word: bytes) -> bytes:
         if not PLAIN.fullmatch(word):
             return self._encode(word)
         return b"".join([self.runs[r] for r in RUNS.findall(word.lower())])
 
+    def _run(self, run: bytes) -> bytes:
+        """Ids of a run of letters, which the merges take whole, or of signs."""
+        if not SIGNS_ONLY.match(run):
+            lowered = run.decode().lower()
+            shown = lowered if run.isascii() else "".join([self.shown[b] for b in lowered.encode()])
+            return np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
+        return self._encode(run)
+
     def _encode(self, word: bytes) -> bytes:
         ids = self.library.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformer.llm import bpe, exact_dedup, packing, quality_rules, token_counts
+from conformer.llm import bpe, exact_dedup, packing, quality_rules, simhash, token_counts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,6 +23,11 @@ def tokenizer_file(name: str, tokenizers: str | None = None) -> Path:
     return Path(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near copies."""
+    return simhash.near_groups(documents(spark, tables_dir), shingle=4, max_distance=4)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into training sequences of at most 4096 tokens."""
     config = tokenizer_file("word_bpe_49k.json", tokenizers).read_text()

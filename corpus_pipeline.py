@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformer.llm import exact_dedup, packing, quality_rules
+from conformer.llm import exact_dedup, packing, quality_rules, simhash
 from conformer.llm.queries import documents, tokenizer_file
 from conformer.sources.scratch import stored
 
@@ -24,6 +24,12 @@ def exact_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return exact_dedup.drop_copies(docs, keep="largest")
 
 
+def near_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document, that of the smallest id, of each group of near copies."""
+    groups = simhash.near_groups(docs, shingle=4, max_distance=4)
+    return exact_dedup.drop_ids(docs, groups.filter("NOT doc_id <=> component_id").select("doc_id"))
+
+
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The remaining documents' pieces and their places in training sequences."""
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json").read_text())
@@ -32,6 +38,7 @@ def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 STAGES = [
     ("quality rules", quality_rules_stage),
     ("exact dedup", exact_dedup_stage),
+    ("SimHash near-dedup", near_dedup_stage),
     ("best-fit packing", packing_stage),
 ]
 

@@ -12,7 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformer.llm import bpe, exact_dedup, packing, quality_rules, simhash, token_counts
+from conformer.llm import bpe, exact_dedup, language_model, packing, quality_rules, simhash, token_counts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +28,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_groups(documents(spark, tables_dir), shingle=4, max_distance=4)
 
 
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model of the corpus, and its baseline."""
+    return language_model.score_texts(documents(spark, tables_dir))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents packed into training sequences of at most 4096 tokens."""
     config = tokenizer_file("word_bpe_49k.json", tokenizers).read_text()

@@ -12,13 +12,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformer.llm import bpe, exact_dedup, language_model, packing, quality_rules, simhash, token_counts
+from conformer.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    packing,
+    quality_model,
+    quality_rules,
+    simhash,
+    token_counts,
+    toxicity,
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/labels.parquet")
+
+
 def tokenizer_file(name: str, tokenizers: str | None = None) -> Path:
     return Path(tokenizers or os.environ["TOKENIZER_DIR"], name)
 
@@ -28,6 +42,16 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_groups(documents(spark, tables_dir), shingle=4, max_distance=4)
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labelled ones."""
+    return toxicity.score_toxicity(documents(spark, tables_dir), labels(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labelled ones."""
+    return quality_model.score_quality(documents(spark, tables_dir), labels(spark, tables_dir))
+
+
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a language model of the corpus, and its baseline."""
     return language_model.score_texts(documents(spark, tables_dir))

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from conformer.llm import exact_dedup, packing, quality_rules, simhash
-from conformer.llm.queries import documents, tokenizer_file
+from conformer.llm import exact_dedup, packing, quality_model, quality_rules, simhash
+from conformer.llm.queries import documents, labels, tokenizer_file
 from conformer.sources.scratch import stored
 
 
@@ -19,6 +19,11 @@ def quality_rules_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return quality_rules.kept_documents(docs)
 
 
+def quality_model_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier predicts to be good."""
+    return quality_model.good_documents(docs, labels(spark, tables_dir))
+
+
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
     return exact_dedup.drop_copies(docs, keep="largest")
@@ -37,6 +42,7 @@ def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 STAGES = [
     ("quality rules", quality_rules_stage),
+    ("quality classifier", quality_model_stage),
     ("exact dedup", exact_dedup_stage),
     ("SimHash near-dedup", near_dedup_stage),
     ("best-fit packing", packing_stage),

@@ -208,6 +208,21 @@ def _averaged(start: LogBilinear, rows: DataFrame) -> LogBilinear:
     return start.with_parameters(np.average([np.frombuffer(p["parameters"], "<f4") for p in parts], 0, [p["n"] for p in parts]))
 
 
+def _commonest(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """At most ``most`` words with their counts: all words above the lowest level of counts that fits."""
+    level = F.floor(8 * F.log2("n"))
+    sizes = {r["level"]: r["n"] for r in counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    taken, least = 0, None
+    for at in sorted(sizes, reverse=True):
+        taken += sizes[at]
+        if taken > most:
+            break
+        least = at
+    if least is None:
+        return {}
+    return {bytes(r["word"]): r["n"] for r in counts.filter(level >= least).collect()}
+
+
 def score_texts(docs: DataFrame, folds: int = 5, fold_held: int = 1, sample: int = 1500, common: int = 200_000) -> DataFrame:
     """Log10 probability of every whole text, with its unigram baseline.
 
@@ -226,16 +241,16 @@ def score_texts(docs: DataFrame, folds: int = 5, fold_held: int = 1, sample: int
     last = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int")
     by_byte = counts.groupBy(last.alias("last")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()
     total, distinct = sum(r["n"] for r in by_byte), sum(r["v"] for r in by_byte)
-    top = {bytes(r["word"]): r["n"] for r in counts.orderBy(F.desc("n"), "word").limit(common).collect()}
+    top = _commonest(counts, common)
     inside, kinds = np.zeros(model.start), np.zeros(model.start)
     for r in by_byte:
         if r["last"] is not None:
             inside[model.groups[r["last"]]] += r["n"]
             kinds[model.groups[r["last"]]] += r["v"]
-    for word in model.words:
-        if word and word in top:
-            inside[model.groups[word[-1]]] -= top[word]
-            kinds[model.groups[word[-1]]] -= 1
+    own = counts.filter(F.col("word").isin([bytearray(w) for w in model.words if w])).collect()
+    for r in own:
+        inside[model.groups[r["word"][-1]]] -= r["n"]
+        kinds[model.groups[r["word"][-1]]] -= 1
     shares = -np.log10(inside + 0.5 * (kinds + 1))
     shares[: len(model.words)] = 0
     shared = docs.sparkSession.sparkContext.broadcast((model, top, shares))
@@ -267,37 +282,39 @@ def score_texts(docs: DataFrame, folds: int = 5, fold_held: int = 1, sample: int
                 sizes = ends - starts
                 none = lambda n, kind: pa.nulls(n, kind)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), part.column(0), part.column(1), pa.array(sizes), pa.array(sizes - n_rare), *map(pa.array, sums), none(len(split), pa.binary()), none(len(split), pa.int64())],
-                    names[:-1],
+                    [pa.array(rows), part.column(0), part.column(1), pa.array(sizes), pa.array(sizes - n_rare), *map(pa.array, sums), none(len(split), pa.binary()), none(len(split), pa.int64()), none(len(split), pa.bool_())],
+                    names,
                 )
                 seen = Counter((int(rows[i]), w) for i, t in enumerate(split) if n_rare[i] for w in t if w not in logs)
                 if seen:
                     n = len(seen)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([r for r, _ in seen], pa.int64()), none(n, part.column(0).type), none(n, pa.bool_()), none(n, pa.int64()), none(n, pa.int64()), none(n, pa.float64()), none(n, pa.float64()), pa.array([w for _, w in seen], pa.binary()), pa.array(list(seen.values()), pa.int64())],
-                        names[:-1],
+                        [pa.array([r for r, _ in seen], pa.int64()), none(n, part.column(0).type), none(n, pa.bool_()), none(n, pa.int64()), none(n, pa.int64()), none(n, pa.float64()), none(n, pa.float64()), pa.array([w for _, w in seen], pa.binary()), pa.array(list(seen.values()), pa.int64()), pa.array([w not in model.words for _, w in seen], pa.bool_())],
+                        names,
                     )
 
     kind = source.schema["doc_id"].dataType.simpleString()
     scored = stored(
-        source.mapInArrow(run, f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, word binary, times bigint"),
+        source.mapInArrow(run, f"row bigint, doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, word binary, times bigint, grouped boolean"),
         "scores",
     )
-    looked_up = scored.filter("word IS NOT NULL").select("row", "word", "times").join(counts, "word", "left")
+    looked_up = scored.filter("word IS NOT NULL").select("row", "word", "times", "grouped").join(counts, "word", "left")
+    log_count = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
     rest = looked_up.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare"),
+        F.sum(log_count).alias("rare"),
+        F.sum(F.when(F.col("grouped"), log_count)).alias("rare_shares"),
         F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
     )
-    rare = F.coalesce("rare", F.lit(0.0))
+    rare, rare_shares = F.coalesce("rare", F.lit(0.0)), F.coalesce("rare_shares", F.lit(0.0))
     scale = float(np.log10(total + 0.5 * (distinct + 1)))
     return (
-        scored.filter("word IS NULL").drop("word", "times").join(rest, "row", "left").select(
+        scored.filter("word IS NULL").drop("word", "times", "grouped").join(rest, "row", "left").select(
             "doc_id",
             "held_out",
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
             (F.col("base") + rare - F.col("n_tokens") * scale).alias("base_score"),
-            (F.col("score") + rare).alias("score"),
+            (F.col("score") + rare_shares).alias("score"),
         )
     )

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 # An integer as staging writes it: an optional sign and ASCII digits only (no blanks, no
 # separators, no other scripts' digits).  The range check is left to try_cast.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,11 +40,6 @@ def strict_int(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast("int"))
 
 
-def is_valid_int_text(c: Column | str) -> Column:
-    """True when the text converts with strict_int."""
-    return strict_int(c).isNotNull()
-
-
 def strict_date(c: Column | str) -> Column:
     """Text to date: the trimmed value must be a real calendar date written yyyy-MM-dd."""
     t = trim_spaces(c)
@@ -67,12 +62,3 @@ def split_packed_key(c: Column | str, sep: str = "|") -> tuple[Column, Column]:
     prefix = F.when(p == 0, F.lit("")).otherwise(c.substr(F.lit(1), p - 1))
     suffix = F.when(p == 0, c).otherwise(c.substr(p + len(sep), F.length(c)))
     return prefix, suffix
-
-
-def as_text(c: Column | str) -> Column:
-    """A scalar as report text: integers in decimal, timestamps as yyyy-MM-dd HH:mm:ss."""
-    return _col(c).cast("string")
-
-
-def timestamp_text(c: Column | str) -> Column:
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

@@ -36,15 +36,6 @@ def surrogate_key_lookup(
     return joined.drop("_natural_id")
 
 
-def filtered_left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column | None = None
-) -> DataFrame:
-    """Left join whose extra conditions apply to the right side only, so unmatched rows survive."""
-    if condition is not None:
-        right = right.where(condition)
-    return left.join(right, on=list(keys), how="left")
-
-
 def existence_join(df: DataFrame, parents: DataFrame, left_on: Column | str, right_on: str) -> DataFrame:
     """Rows of ``df`` whose key exists in ``parents``; adds no column and never multiplies rows."""
     p = parents.select(F.col(right_on).alias("_parent_key"))

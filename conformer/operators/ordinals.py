@@ -6,9 +6,8 @@ range-partitioned on the full sort order instead, which splits a large group ove
 partitions as its size needs.  Inside a partition rows are sorted and numbered consecutively;
 a small table of (partition, group) counts gives each partition's offset within its groups.
 
-The range exchange has a fixed partition count and the sort covers every column, so a
-recomputed partition (after a lost executor) holds the same rows in the same order and gets
-the same numbers.
+The numbered rows are written to the shared work folder and both uses read them from there, so
+the result does not depend on whether Spark would compute the exchange once or twice.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from conformer.sources.scratch import stored
+
 
 def _order_col(o: Column | str) -> Column:
     return F.col(o) if isinstance(o, str) else o
@@ -46,10 +47,14 @@ def ordinal_within(
     sort_cols = [*[F.col(k) for k in keys], *order_cols, *ties]
 
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    numbered = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_row"),
+    # Read twice below, so it is written once: a second range exchange could draw other boundaries.
+    numbered = stored(
+        ranged.select(
+            "*",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_row"),
+        ),
+        "numbered",
     )
     firsts = numbered.groupBy("_part", *keys).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")

@@ -23,14 +23,6 @@ def tristate_patch(old: Column, op: Column, value: Column) -> Column:
     return F.when(op == F.lit(SET), value).when(op == F.lit(KEEP), old)
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Union by column name and drop exact repeats, NULLs comparing equal."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out.distinct()
-
-
 def keyed_update(
     target: DataFrame,
     changes: DataFrame,

@@ -63,8 +63,3 @@ def greatest_per_key(
     )
     best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
-
-
-def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The single first row of a whole DataFrame in the given order (a keyless pick)."""
-    return df.orderBy(*order).limit(1)

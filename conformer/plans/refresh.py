@@ -14,7 +14,9 @@ the time filters on the provider side reach the parquet scan.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from conformer.operators.lookups import surrogate_key_lookup
 from conformer.operators.pivots import SET, AttributeSpec, conditional_pivot, latest_tristate_pivot
 from conformer.operators.update import keyed_update, new, old, tristate_patch
 from conformer.operators.versions import greatest_per_key, latest_effective, latest_sequence
-from conformer.sources.tables import Tables
+from conformer.sources.tables import STAGING_TABLES, Tables
 from conformer.sources.versioned import VersionedTable, job_root
 
 # Business constants of the refresh.
@@ -544,7 +546,7 @@ def unmatched_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFram
 def _as_text(c: Column, dtype) -> Column:
     """A target value as audit text: timestamps as yyyy-MM-dd HH:mm:ss, others as Spark casts."""
     if dtype.typeName().startswith("timestamp"):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        return F.substring(c.cast("string"), 1, 19)
     return c.cast("string")
 
 
@@ -628,9 +630,7 @@ def run_refresh(
     # folder (which also cuts its lineage), and both outputs read it from there.
     work = VersionedTable(spark, f"{root}/work/business_rows").write(business_rows(t, p), label)
     rows = spark.read.parquet(work.path)
-    VersionedTable(spark, f"{root}/rejected_values").write(
-        rejected_values(t, p, rows), label, mark=p.run_ts
-    )
+    VersionedTable(spark, f"{root}/rejected_values").write(rejected_values(t, p, rows), label)
     snapshot = refreshed_organisation(t, p, target, rows).drop("_matched")
     commit = VersionedTable(spark, f"{root}/organisation").write(snapshot, label, mark=p.run_ts)
     return spark.read.parquet(commit.path)
@@ -654,6 +654,17 @@ CATCH_UP_MARKS = tuple(
 )
 
 
+REFRESH_TABLES = (*STAGING_TABLES, "party", "code_xref", "organisation")
+
+
+def input_state(t: Tables) -> tuple:
+    """What the refresh reads, as one number over the names, sizes and times of its table files."""
+    files = [t[n].select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time") for n in REFRESH_TABLES]
+    every = reduce(DataFrame.union, files).distinct()
+    number = F.xxhash64(*every.columns).cast("decimal(38,0)")
+    return tuple(every.agg(F.count(F.lit(1)), F.sum(number)).first())
+
+
 def catch_up_versions(
     spark: SparkSession,
     tables_dir: str,
@@ -665,23 +676,25 @@ def catch_up_versions(
 
     Run i uses mark i-1 as its last-run time and mark i as now, on the snapshot committed by
     the run before.  Each run commits its own version, so a stopped replay resumes after the
-    last completed run: a run counts as done when a version with its label is committed.
+    last completed run.  Only a replay of the same table files, marks, task and rules is resumed,
+    and only while it is unfinished; a finished one is never returned in place of a new replay.
     """
     root = state_dir or job_root(spark, tables_dir, "refresh_catch_up")
     t = Tables(spark, tables_dir)
     snapshots = VersionedTable(spark, f"{root}/organisation")
-    chain = "-".join(f"{m:%Y%m%d}" for m in marks)
+    runs = [RefreshParams(since=a, run_ts=b, task=task) for a, b in zip(marks, marks[1:])]
+    chain = hashlib.sha256(repr((input_state(t), runs)).encode()).hexdigest()[:16]
+    finished = sum(c.version.startswith(f"{chain}-") and c.version.endswith(f"-run{len(runs)}") for c in snapshots.commits())
     current = t["organisation"]
     out = []
-    for i in range(1, len(marks)):
-        label = f"{chain}-run{i}"
+    for i, p in enumerate(runs, 1):
+        label = f"{chain}-replay{finished + 1}-run{i}"
         done = snapshots.find(label)
         if done is None:
-            p = RefreshParams(since=marks[i - 1], run_ts=marks[i], task=task)
             snapshot = refreshed_organisation(t, p, current).drop("_matched")
-            done = snapshots.write(snapshot, label, mark=marks[i])
+            done = snapshots.write(snapshot, label, mark=p.run_ts)
         current = spark.read.parquet(done.path)
-        out.append((marks[i], done.path))
+        out.append((p.run_ts, done.path))
     return out
 
 

@@ -185,9 +185,8 @@ def history_late_rows(t: Tables) -> DataFrame:
     )
     late = max_before(h, ["object_id", "object_type_id"], "history_id", "changed_at", "_prior")
     late = late.where(F.col("_prior") > F.col("changed_at"))
-    # Whole seconds between two zone-less times; the difference is positive, so truncation is
-    # rounding down.
-    lag = F.expr("timestampdiff(SECOND, changed_at, _prior)")
+    # Zone-less times are subtracted as they are; the positive difference is cut to whole seconds.
+    lag = F.expr("CAST(_prior - changed_at AS INTERVAL SECOND)")
     return late.select("history_id", "object_id", "object_type_id", lag.cast("bigint").alias("lag_seconds"))
 
 
@@ -204,13 +203,14 @@ def workflow_state(t: Tables, only_map_id: int | None = None) -> DataFrame:
     rows = _status_rows(t)
     if only_map_id is not None:
         rows = rows.where(F.col("object_id") == F.lit(only_map_id))
-    rows = existence_join(rows, positions.select("object_id").distinct(), "object_id", "object_id")
-    rows = existence_join(rows, subj, "object_id", "map_id")
+    # Both filters depend on the mapping alone, so its history is reduced to one row before them.
     best = greatest_per_key(
         rows.select(F.col("object_id").alias("map_id"), "changed_at", "history_id", "description"),
         ["map_id"],
         ["changed_at", "history_id"],
     )
+    best = existence_join(best, positions.select("object_id").distinct(), "map_id", "object_id")
+    best = existence_join(best, subj, "map_id", "map_id")
     return best.select(
         "map_id", "history_id", json_string_field("description", "toStatus").alias("workflow_state")
     )

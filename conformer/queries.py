@@ -8,6 +8,7 @@ Run values default to the standard run window; pass others as keyword arguments.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from conformer.plans import quality as _quality
 from conformer.plans import refresh as _refresh
 from conformer.plans import reports as _reports
 from conformer.plans.refresh import DEFAULT_RUN_TS, DEFAULT_SINCE, DEFAULT_TASK, RefreshParams
+from conformer.plans.reports import ReportParams
+from conformer.sources.catalog import CatalogQuery
 from conformer.sources.tables import Tables
 
 
@@ -34,9 +37,10 @@ def organisation_refresh(spark: SparkSession, tables_dir: str, since: dt.datetim
     return _refresh.organisation_refresh(spark, tables_dir, since, run_ts, task, state_dir)
 
 
-def refresh_catch_up(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Final snapshot after replaying the missed monthly runs from July 2024 to January 2025."""
-    return _refresh.refresh_catch_up(spark, tables_dir, state_dir=state_dir)
+def refresh_catch_up(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                     marks: tuple[dt.datetime, ...] = _refresh.CATCH_UP_MARKS, task: str = DEFAULT_TASK) -> DataFrame:
+    """Final snapshot after replaying missed runs, by default monthly from July 2024 to January 2025."""
+    return _refresh.refresh_catch_up(spark, tables_dir, marks, task, state_dir)
 
 
 def snapshot_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -314,14 +318,14 @@ def mapping_header_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reports.mapping_header_conflicts(_r(spark, tables_dir))
 
 
-def report_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged report parameters per mapping."""
-    return _reports.report_parameters(_r(spark, tables_dir))
+def report_parameters(spark: SparkSession, tables_dir: str, values: ReportParams = ReportParams()) -> DataFrame:
+    """Merged report parameters per mapping; ``values`` holds the fixed ones."""
+    return _reports.report_parameters(_r(spark, tables_dir), values)
 
 
-def report_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_bundle(spark: SparkSession, tables_dir: str, values: ReportParams = ReportParams()) -> DataFrame:
     """One record per mapping with parameters and datasets."""
-    return _reports.report_bundle(_r(spark, tables_dir))
+    return _reports.report_bundle(_r(spark, tables_dir), values)
 
 
 def mapping_report_for_id(spark: SparkSession, tables_dir: str, map_id: int = 1) -> DataFrame:
@@ -334,13 +338,17 @@ def bundle_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reports.bundle_sizes(_r(spark, tables_dir))
 
 
-def catalog_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of the standard report datasets in long form, numbered within its mapping."""
-    return _catalog.catalog_datasets(_r(spark, tables_dir))
+def catalog_datasets(spark: SparkSession, tables_dir: str, catalog: Mapping[str, CatalogQuery] = _catalog.DEFAULT_CATALOG,
+                     params: Mapping[str, object] | None = None) -> DataFrame:
+    """Every row of a catalog's datasets in long form, numbered within its mapping.
+
+    A catalog query may read any table of the folder as ``{table}`` and use ``params`` as ``:name``.
+    """
+    return _catalog.catalog_datasets(_r(spark, tables_dir), catalog, params)
 
 
 def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, render=None,
-                  state_dir: str | None = None) -> DataFrame:
+                  state_dir: str | None = None, values: ReportParams = ReportParams()) -> DataFrame:
     """Write one document per mapping and return one status row per mapping.
 
     ``out_dir`` defaults to a documents folder of this zone in the cluster's shared job folder.
@@ -348,7 +356,7 @@ def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     from conformer.sources.versioned import job_root
 
     out_dir = out_dir or f"{job_root(spark, tables_dir, 'report_export')}/documents"
-    return _export.report_export(spark, tables_dir, out_dir, render, state_dir=state_dir)
+    return _export.report_export(spark, tables_dir, out_dir, render, values, state_dir)
 
 
 # --- streaming ---------------------------------------------------------------------------------

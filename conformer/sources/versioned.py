@@ -79,7 +79,9 @@ class VersionedTable:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
             rows = log.orderBy("seq", "committed_at").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return [Commit(r.version, r.seq, r.path, r.mark, r.note) for r in rows]
 
@@ -123,23 +125,3 @@ class VersionedTable:
 
 def _safe(label: str) -> str:
     return "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in label)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's checkpoint folder."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(df.sparkSession) + "/rdd-checkpoints")
-    return df.checkpoint(eager=True)
-
-
-def latest_mark(table: VersionedTable) -> dt.datetime | None:
-    c = table.latest()
-    return c.mark if c else None
-
-
-def literal_ts(value: dt.datetime | str):
-    """A timestamp literal without zone."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")

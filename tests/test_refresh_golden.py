@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conformer.plans import refresh as R
@@ -129,12 +131,47 @@ def test_catch_up_resumes_from_committed_runs(spark, scratch_dir):
     committed = log.commits()
     assert len(committed) == 6
     assert [c.mark for c in committed] == [dt.datetime(2024, m, 1) for m in range(8, 13)] + [dt.datetime(2025, 1, 1)]
-    # A rerun finds every run committed, writes nothing new and returns the same snapshot.
+    # A finished replay is not returned in place of a new one.
     again = Q.refresh_catch_up(spark, tables_dir, state_dir=scratch_dir)
-    assert len(log.commits()) == 6
+    assert len(log.commits()) == 12
     assert sorted(again.collect()) == sorted(first.collect())
 
 
+def test_catch_up_resumes_only_the_same_unfinished_replay(spark, scratch_dir, monkeypatch):
+    import shutil
+
+    from conformer import queries as Q
+    from conformer.sources.versioned import VersionedTable
+
+    tables_dir = f"{scratch_dir}/tables"
+    shutil.copytree(data_dir() / "sf0.001", tables_dir, copy_function=shutil.copyfile)
+    marks = tuple(dt.datetime(2024, m, 1) for m in (7, 9, 11, 12))
+    log = VersionedTable(spark, f"{scratch_dir}/state/organisation")
+    run = lambda **more: Q.refresh_catch_up(spark, tables_dir, f"{scratch_dir}/state", marks, **more)
+    real, calls = R.refreshed_organisation, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return real(*args)
+
+    monkeypatch.setattr(R, "refreshed_organisation", stopping)
+    with pytest.raises(RuntimeError):
+        run()
+    assert len(log.commits()) == 2
+    run()
+    assert len(log.commits()) == 3 and len(calls) == 4
+    # Another task and a changed table each start from the first run.
+    stamped = run(task="second")
+    assert len(log.commits()) == 6
+    assert {r[0] for r in stamped.select("modified_by").distinct().collect()} >= {"second"}
+    path = f"{tables_dir}/organisation.parquet"
+    pq.write_table(pq.read_table(path).slice(0, 100), path)
+    spark.catalog.refreshByPath(tables_dir)
+    assert run().count() == 100
+
+
 def test_snapshot_history_matches_brute_force(spark, scratch_dir):
     from conformer import queries as Q
     from conformer.plans.history import KEYS, VALUE_COLUMNS

@@ -80,7 +80,8 @@ def _indexed_links(prints: DataFrame, crowded: DataFrame, max_distance: int) ->
     # Of the keys at which a pair meets, one order of the flipped bits is enough.
     once = F.expr("(a.bit < b.bit OR a.bit + b.bit = -2)")
     near = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))) <= max_distance
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & once & near & F.expr("a.fingerprint != b.fingerprint")).select(
+    # Sizes are estimated without the entries that explode() adds, so a broadcast is ruled out here.
+    return a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & once & near & F.expr("a.fingerprint != b.fingerprint")).select(
         F.col("a.fingerprint").alias("one"), F.col("b.fingerprint").alias("other")
     )
 

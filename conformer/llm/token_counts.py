@@ -6,8 +6,8 @@ at a position and take the one that the merge order allows after the last token
 prefix.  Afterwards the length of any prefix, or the longest prefix within a token budget, is a
 look-up instead of another encoding.
 
-No piece continues after a word into the next space, so the counts of a text are those of its
-space-led fragments one after another, and each distinct fragment is counted once per worker.
+No piece continues after a word into the next space or sign, so the counts of a text are those of its
+fragments one after another, and each distinct fragment is counted once per worker.
 """
 
 from __future__ import annotations
@@ -38,11 +38,19 @@ class PrefixCounter:
             if not any(test(i) for test in special)
         }
         self.longest = max(map(len, self.score))
-        alphabet = set("".join(self.score))
-        alone = "".join(re.escape(c) for c in "\n\t\r" if c not in alphabet)
-        self.cut = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone}]" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.cut = self._cut()
         self.follows = Memo(lambda pair: self.merged(pair[0] + pair[1]) == list(pair))
-        self.known = Memo(self._count)
+        self.known = Memo(self._count, 1_000_000)
+
+    def _cut(self) -> re.Pattern:
+        """Fragments: spaces, signs and letters in this order, or one character that no piece joins to another."""
+        pairs = {pair for piece in self.score for pair in zip(piece, piece[1:])}
+        joined = {c for pair in pairs for c in pair} - {SPACE}
+        letters = {c for c in joined if c.isalpha()}
+        while more := {b for a, b in pairs if a in letters} - letters - {SPACE}:
+            letters |= more
+        word, sign = (f"[{''.join(map(re.escape, sorted(part)))}]" if part else "(?!)" for part in (letters, joined - letters))
+        return re.compile(f"{SPACE}+{sign}*{word}*|{sign}+{word}*|{word}+|.", re.DOTALL)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text: the best-scored neighbours are merged first."""
@@ -65,16 +73,23 @@ class PrefixCounter:
         """Counts of the prefixes of ``fragment``, one for each character."""
         counts, last, score, follows, begin = [0], [""], self.score, self.follows, 0
         for end in range(1, len(fragment) + 1):
-            # Only one piece is allowed; mostly the last one grew or a new one began.
-            for start in (begin, end - 1, *range(max(0, end - self.longest), end - 1)):
-                piece = fragment[start:end]
-                if (piece in score or start == end - 1) and (not start or follows[last[start], piece]):
-                    counts.append(counts[start] + self.cost(piece))
-                    last.append(piece)
-                    begin = start
-                    break
+            # Only one piece is allowed; mostly the last one grew.
+            piece = fragment[begin:end]
+            if piece not in score or begin and not follows[last[begin], piece]:
+                begin = self._begin(fragment, end, last)
+                piece = fragment[begin:end]
+            counts.append(counts[begin] + self.cost(piece))
+            last.append(piece)
         return bytes(counts[1:]) if max(counts) < 256 else counts[1:]
 
+    def _begin(self, fragment: str, end: int, last: list[str]) -> int:
+        """Where the piece that ends the encoding of ``fragment[:end]`` begins."""
+        for begin in range(max(0, end - self.longest), end - 1):
+            piece = fragment[begin:end]
+            if piece in self.score and (not begin or self.follows[last[begin], piece]):
+                return begin
+        return end - 1
+
     def fragments(self, text: str) -> list[str]:
         return self.cut.findall(SPACE + text.replace(" ", SPACE)) if text else []
 

@@ -89,6 +89,37 @@ def target_without_registry(t: Tables) -> DataFrame:
     )
 
 
+def organisations_deleted_at_source(t: Tables) -> DataFrame:
+    """Organisation rows whose entity is deleted, or, without an entity, all of whose provider rows are.
+
+    A NULL flag is not deleted.  Refreshes skip deleted records, so these rows are never updated again.
+    """
+    entities = t["entity"].select(F.col("entity_id").alias("party_id"), F.struct("deleted", "modified_on").alias("entity"))
+    providers = (
+        R.provider_keys(t)
+        .groupBy(F.col("provider_id").alias("party_id"))
+        .agg(F.min(F.coalesce("deleted", F.lit(False))).alias("deleted"), F.max("modified_on").alias("modified_on"))
+        .select("party_id", F.struct("deleted", "modified_on").alias("provider"))
+    )
+    source = F.coalesce("entity", "provider")
+    traced = t["organisation"].select("party_key", "source_system", "name").join(
+        t["party"].select("party_key", "party_id"), "party_key"
+    )
+    return (
+        traced.join(entities, "party_id", "left")
+        .join(providers, "party_id", "left")
+        .where(source["deleted"])
+        .select(
+            "party_key",
+            "source_system",
+            "party_id",
+            F.when(F.col("entity").isNotNull(), "entity").otherwise("provider").alias("origin"),
+            "name",
+            source["modified_on"].alias("deleted_on"),
+        )
+    )
+
+
 def crosswalk_conflicts(t: Tables) -> DataFrame:
     """Crosswalk codes with several targets in one domain and system, and the one kept."""
     return (

@@ -179,3 +179,17 @@ SELECT provider_id, role, count(*) AS "rows",
 FROM ({PROVIDER_KEYS}) k
 GROUP BY provider_id, role
 """
+
+ORGANISATIONS_DELETED_AT_SOURCE = f"""
+WITH providers AS (
+  SELECT provider_id, bool_and(coalesce(deleted, false)) AS gone, max(modified_on) AS modified_on
+  FROM ({PROVIDER_KEYS}) k GROUP BY provider_id
+)
+SELECT o.party_key, o.source_system, p.party_id,
+       CASE WHEN e.entity_id IS NOT NULL THEN 'entity' ELSE 'provider' END AS origin, o.name,
+       CASE WHEN e.entity_id IS NOT NULL THEN e.modified_on ELSE r.modified_on END AS deleted_on
+FROM organisation o JOIN party p USING (party_key)
+LEFT JOIN entity e ON e.entity_id = p.party_id
+LEFT JOIN providers r ON r.provider_id = p.party_id
+WHERE e.deleted OR (e.entity_id IS NULL AND r.gone)
+"""

@@ -17,6 +17,7 @@ from conformer.plans import export as _export
 from conformer.plans import quality as _quality
 from conformer.plans import refresh as _refresh
 from conformer.plans import reports as _reports
+from conformer.plans import timeline as _timeline
 from conformer.plans.refresh import DEFAULT_RUN_TS, DEFAULT_SINCE, DEFAULT_TASK, RefreshParams
 from conformer.plans.reports import ReportParams
 from conformer.sources.catalog import CatalogQuery
@@ -174,6 +175,11 @@ def target_without_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.target_without_registry(Tables(spark, tables_dir))
 
 
+def organisations_deleted_at_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organisation rows whose source record was deleted."""
+    return _quality.organisations_deleted_at_source(Tables(spark, tables_dir))
+
+
 def crosswalk_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crosswalk codes with several targets."""
     return _quality.crosswalk_conflicts(Tables(spark, tables_dir))
@@ -338,6 +344,16 @@ def bundle_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _reports.bundle_sizes(_r(spark, tables_dir))
 
 
+def workflow_state_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intervals during which each mapping held each workflow status."""
+    return _timeline.workflow_state_timeline(_r(spark, tables_dir))
+
+
+def report_dataset_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dataset sizes of the current reports against the previous export."""
+    return _timeline.report_dataset_drift(_r(spark, tables_dir))
+
+
 def catalog_datasets(spark: SparkSession, tables_dir: str, catalog: Mapping[str, CatalogQuery] = _catalog.DEFAULT_CATALOG,
                      params: Mapping[str, object] | None = None) -> DataFrame:
     """Every row of a catalog's datasets in long form, numbered within its mapping.

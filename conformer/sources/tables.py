@@ -98,6 +98,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("description", _S),
         ("changed_at", _TS),
     ),
+    "export_log": _schema(
+        ("entry_id", _L),
+        ("map_id", _L),
+        ("dataset", _S),
+        ("row_count", _L),
+        ("exported_at", _TS),
+    ),
 }
 
 # Tables that arrive from the staging extracts, as opposed to conformed or report tables.

@@ -20,6 +20,7 @@ CASES = {
     "party_registry_conflicts": (Q.party_registry_conflicts, S.PARTY_REGISTRY_CONFLICTS),
     "registry_orphans": (Q.registry_orphans, S.REGISTRY_ORPHANS),
     "target_without_registry": (Q.target_without_registry, S.TARGET_WITHOUT_REGISTRY),
+    "organisations_deleted_at_source": (Q.organisations_deleted_at_source, S.ORGANISATIONS_DELETED_AT_SOURCE),
     "crosswalk_conflicts": (Q.crosswalk_conflicts, S.CROSSWALK_CONFLICTS),
     "unregistered_businesses": (Q.unregistered_businesses, S.UNREGISTERED_BUSINESSES),
     "unresolved_providers": (Q.unresolved_providers, S.UNRESOLVED_PROVIDERS),

@@ -6,6 +6,7 @@ import pytest
 
 from conformer import queries as Q
 from conformer.plans import reports_sql as S
+from conformer.plans import timeline_sql as TS
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duckdb_for
 
@@ -28,6 +29,8 @@ CASES = {
     "report_bundle": (Q.report_bundle, S.REPORT_BUNDLE),
     "mapping_report_for_id": (Q.mapping_report_for_id, S.MAPPING_REPORT_FOR_ID),
     "bundle_sizes": (Q.bundle_sizes, S.BUNDLE_SIZES),
+    "workflow_state_timeline": (Q.workflow_state_timeline, TS.WORKFLOW_STATE_TIMELINE),
+    "report_dataset_drift": (Q.report_dataset_drift, TS.REPORT_DATASET_DRIFT),
 }
 
 

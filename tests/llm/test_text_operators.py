@@ -227,6 +227,24 @@ def test_toxicity_on_held_out_texts():
     assert (rate([text(0) for _ in range(50)]) >= 0.7).mean() < 0.1
 
 
+def test_toxic_phrases_and_quoted_insults():
+    r = random.Random(2)
+    plain = ["".join(r.choice("abcdefghij") for _ in range(r.randint(3, 9))) for _ in range(300)]
+    phrases = [" ".join(plain[i : i + 3]) for i in range(0, 12, 3)]  # stand-ins made up for the test
+    rude = ["wretched", "despicable", "loathsome", "vile"]  # stand-ins made up for the test
+
+    def text(*inserted):
+        words = [r.choice(plain) for _ in range(60)]
+        return " ".join([*words[:30], *inserted, *words[30:]]).encode()
+
+    for insults, quoting in ((phrases, []), (rude, [text(w) for w in rude])):
+        toxic = lambda n: [text(r.choice(insults)) for _ in range(n)]
+        ordinary = lambda n: [text() for _ in range(n)]
+        rate = toxicity.train(toxic(100), ordinary(200) + quoting).scorer()
+        assert (rate(toxic(100)) >= 0.7).mean() > 0.9
+        assert (rate(ordinary(100)) >= 0.7).mean() < 0.1
+
+
 def test_trees_learn_a_rule():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(3000, 12))

@@ -8,7 +8,7 @@ the shuffle, and a group of any size crosses it as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conformer.llm.text import free_name
@@ -54,20 +54,25 @@ def exact_groups(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     return single.unionByName(members)
 
 
+def text_digest(docs: DataFrame) -> Column:
+    """The text's hash as in ``exact_groups``; with the doc_id it names a row even if ids are NULL or repeat."""
+    return F.sha2(F.coalesce(docs["text"].cast("string"), F.lit("")), 256)
+
+
 def drop_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns unchanged."""
-    return drop_ids(docs, exact_groups(docs, keep).filter(~F.col("kept")).select("doc_id"))
+    return drop_rows(docs, exact_groups(docs, keep).filter(~F.col("kept")).select("doc_id", "text_sha256"))
 
 
-def drop_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the ``ids`` (one column), and with one row left of each id that repeats."""
-    listed, own = free_name(docs, "listed_id"), docs["doc_id"]
-    dropped = stored(ids.toDF(listed).distinct(), "dropped")
-    left = docs.join(dropped, own.eqNullSafe(dropped[listed]), "left_anti")
-    counts = docs.groupBy(own.alias(listed)).agg(F.count(F.lit(1)).alias("n"))
-    repeated = stored(counts.filter("n > 1").select(listed), "repeated")
+def drop_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without the ``rows`` (doc_id and text digest), and with one row left where both repeat."""
+    digest, listed, text = (free_name(docs, n) for n in ("text_digest", "listed_id", "listed_text"))
+    hashed = docs.withColumn(digest, text_digest(docs))
+    same = F.col("doc_id").eqNullSafe(F.col(listed)) & (F.col(digest) == F.col(text))
+    left = hashed.join(stored(rows.toDF(listed, text).distinct(), "dropped"), same, "left_anti")
+    counts = hashed.groupBy(F.col("doc_id").alias(listed), F.col(digest).alias(text)).agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(counts.filter("n > 1").select(listed, text), "repeated")
     if repeated.isEmpty():
-        return left
-    same = F.col("doc_id").eqNullSafe(F.col(listed))
-    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, same, "left_anti").unionByName(once)
+        return left.drop(digest)
+    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", digest])
+    return left.join(repeated, same, "left_anti").unionByName(once).drop(digest)

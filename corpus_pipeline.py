@@ -8,6 +8,7 @@ All steps but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from conformer.llm import exact_dedup, packing, quality_model, quality_rules, simhash
 from conformer.llm.queries import documents, labels, tokenizer_file
@@ -30,9 +31,13 @@ def exact_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def near_dedup_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near copies."""
-    groups = simhash.near_groups(docs, shingle=4, max_distance=4)
-    return exact_dedup.drop_ids(docs, groups.filter("NOT doc_id <=> component_id").select("doc_id"))
+    """One document, that of the smallest id, of each group of near copies.
+
+    Documents are told apart by id and text, as ids may be NULL or repeat; NULL ids come last.
+    """
+    row = F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), exact_dedup.text_digest(docs).alias("digest"))
+    groups = simhash.near_groups(docs.select(row.alias("doc_id"), "text"), shingle=4, max_distance=4)
+    return exact_dedup.drop_rows(docs, groups.filter("NOT doc_id <=> component_id").select("doc_id.id", "doc_id.digest"))
 
 
 def packing_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from conformer.llm import bpe, exact_dedup, language_model, packing, quality_model, quality_rules, simhash, token_counts, toxicity
 
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
@@ -131,6 +132,14 @@ def test_exact_groups(docs, rows):
     assert sorted(t or "" for (t,) in left.select("text").collect()) == sorted(groups)
 
 
+def test_deduplication_keeps_texts_whose_ids_are_missing_or_repeat(spark):
+    rows = [(None, "a copied text"), (1, "a copied text"), (None, "A COPIED text"), (None, "nothing like it"), (None, "another one"), (2, "first of two"), (2, "second, unlike")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter(rows[1:])
+    left = corpus_pipeline.near_dedup_stage(spark, left, "")
+    assert Counter(map(tuple, left.collect())) == Counter([rows[1], *rows[3:]])
+
+
 def components(ids, prints, distance):
     root = dict.fromkeys(range(len(ids)))
     for i in root:

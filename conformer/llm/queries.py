@@ -16,10 +16,12 @@ from conformer.llm import (
     bpe,
     exact_dedup,
     language_model,
+    minhash,
     packing,
     quality_model,
     quality_rules,
     simhash,
+    source_divergence,
     token_counts,
     toxicity,
 )
@@ -93,3 +95,13 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | No
     """Digests of every document's byte-level BPE ids and of the text decoded from them."""
     config = tokenizer_file("byte_bpe_50k.json", tokenizers).read_text()
     return bpe.encode_decode(documents(spark, tables_dir), config)
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the wording of every source is from other sources and from its language."""
+    return source_divergence.source_divergence(documents(spark, tables_dir))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their shingles of four words."""
+    return minhash.near_duplicates(documents(spark, tables_dir), words=4, percent=80)

@@ -21,6 +21,7 @@ ARROW = {
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "array<bigint>": pa.list_(pa.int64()),
 }
 
 TextFunction = Callable[[list[bytes]], Sequence[Sequence]]

@@ -8,8 +8,8 @@ the full sets.
 
 Texts with equal sets count as one.  Buckets may still hold very many sets, so not every pair in
 them is listed.  First every set is compared with the smallest one of each of its buckets, which
-joins most of a group.  Sets of one bucket that remain in different components are then compared by
-signature, in blocks spread over tasks, and only likely links leave a block.
+joins most of a group.  Sets of one bucket that remain in different components are then compared in
+blocks spread over tasks, and only links leave a block.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ BANDS, WIDTH = 40, 6
 PLACES = BANDS * WIDTH
 #: Of each minimum four bits are kept for comparing signatures, 16 minima in a number.
 PACKED = PLACES // 16
-BLOCK = 256
+#: Sets of one bucket that a task compares with as many others, and the shingles they may hold.
+BLOCK, VOLUME = 1024, 4_000_000
 
 
 def shingle_hashes(text: bytes, words: int = 4) -> np.ndarray:
@@ -107,38 +108,38 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _unlike(a: str, b: str) -> Column:
-    """At how many places two packed signatures differ."""
-    total = F.lit(0)
-    for i in range(PACKED):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        total += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+    """In how many bits two packed signatures differ."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PACKED)), F.lit(0))
 
 
 def _most_unlike(percent: int) -> int:
-    """Differing places that a pair at ``percent`` exceeds less than once in 100,000 times."""
-    share = (1 - percent / 100) * 15 / 16
-    return int(PLACES * share + 4.5 * (PLACES * share * (1 - share)) ** 0.5)
+    """Differing bits that a pair at ``percent`` exceeds less than once in 100,000 times.
 
+    Minima that differ, a share that follows from the similarity, differ in two of their four bits on average.
+    """
+    same = percent / 100
+    spread = PLACES * (1 - same) * (1 + 4 * same)
+    return int(2 * PLACES * (1 - same) + 4.5 * spread**0.5)
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (one, other) that are alike by signature and then by their full sets."""
-    a = sets.select(F.col("shingle_set").alias("one"), F.col("minima").alias("a_minima"), F.col("shingles").alias("a"))
-    b = sets.select(F.col("shingle_set").alias("other"), F.col("minima").alias("b_minima"), F.col("shingles").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    return (
-        pairs.join(a, "one")
-        .join(b, "other")
-        .filter(_unlike("a_minima", "b_minima") <= _most_unlike(percent))
-        .filter(100 * both >= percent * (F.size("a") + F.size("b") - both))
-        .select("one", "other")
+
+def _linked(a: str, b: str, percent: int) -> Column:
+    """Whether two rows are alike by signature and, only then looked at, by their full sets."""
+    shared = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles"))
+    all_of_both = F.size(f"{a}.shingles") + F.size(f"{b}.shingles")
+    return (_unlike(f"{a}.minima", f"{b}.minima") <= _most_unlike(percent)) & ((100 + percent) * shared >= percent * all_of_both)
+
+
+def _star_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (one, other) between sets and the smallest set of each of their buckets."""
+    stars = buckets.filter("shingle_set != hub").select("shingle_set", "hub").distinct()
+    a = stars.join(sets, "shingle_set").alias("a")
+    return a.join(sets.alias("b"), (F.col("a.hub") == F.col("b.shingle_set")) & _linked("a", "b", percent)).select(
+        F.col("a.shingle_set").alias("one"), F.col("b.shingle_set").alias("other")
     )
 
 
-def _likely_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket that no link connects yet and whose signatures are alike.
+def _other_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (one, other) between sets of one bucket that are in different components.
 
     Of a bucket's members only those outside the component of its smallest set are compared, each
     with all members.  Large buckets are dealt out in blocks, every block meeting every other once.
@@ -152,8 +153,8 @@ def _likely_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percen
         .filter("low != high")
         .select("key", "home")
     )
-    side = F.ceil(F.col("size") / BLOCK).cast("int")
-    members = marked.join(mixed, "key").join(sets.select("shingle_set", "minima"), "shingle_set").withColumns(
+    side = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("volume") / VOLUME)).cast("int")
+    members = marked.join(mixed, "key").join(sets, "shingle_set").withColumns(
         {"block": F.pmod(F.xxhash64("shingle_set"), side).cast("int"), "others": F.sequence(F.lit(0), side - 1)}
     )
     a = members.filter("component != home").select("*", F.explode("others").alias("column")).withColumnRenamed("block", "row").alias("a")
@@ -162,8 +163,10 @@ def _likely_pairs(buckets: DataFrame, groups: DataFrame, sets: DataFrame, percen
         "a.key = b.key AND a.row = b.row AND a.column = b.column AND a.component != b.component"
         " AND b.shingle_set != b.hub AND (b.component = b.home OR a.shingle_set < b.shingle_set)"
     )
-    alike = _unlike("a.minima", "b.minima") <= _most_unlike(percent)
-    return a.join(b.hint("merge"), met & alike).select(F.col("a.shingle_set").alias("one"), F.col("b.shingle_set").alias("other")).distinct()
+    # Sizes are estimated without the rows that explode() adds, so a broadcast is ruled out here.
+    return a.join(b.hint("merge"), met & _linked("a", "b", percent)).select(
+        F.col("a.shingle_set").alias("one"), F.col("b.shingle_set").alias("other")
+    )
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataFrame:
@@ -178,21 +181,21 @@ def near_duplicates(docs: DataFrame, words: int = 4, percent: int = 80) -> DataF
         raise ValueError("percent must be 80 to 100: less similar texts can miss each other in all buckets")
     signed = stored(signatures(docs, words), "signatures")
     sets = stored(
-        signed.filter("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("least_id"), F.first("keys").alias("keys"), F.first("minima").alias("minima")),
+        signed.filter("n_shingles > 0").groupBy("shingle_set").agg(F.min("doc_id").alias("least_id"), F.first("keys").alias("keys"), F.first("minima").alias("minima"), F.first("n_shingles").alias("n_shingles")),
         "sets",
     )
-    entries = sets.select("shingle_set", F.explode("keys").alias("key"))
-    full = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("shingle_set").alias("hub")).filter("size > 1")
-    buckets = stored(entries.join(full, "key"), "buckets")
+    entries = sets.select("shingle_set", "n_shingles", F.explode("keys").alias("key"))
+    members = F.count(F.lit(1)).alias("size"), F.sum("n_shingles").alias("volume"), F.min("shingle_set").alias("hub")
+    full = entries.groupBy("key").agg(*members).filter("size > 1")
+    buckets = stored(entries.drop("n_shingles").join(full, "key"), "buckets")
 
     met = sets.join(buckets.select("shingle_set").distinct(), "shingle_set", "left_semi").select("shingle_set", "least_id", "minima")
     texts = docs.select("doc_id", "text").join(met.select(F.col("least_id").alias("id")), F.expr("doc_id <=> id"), "left_semi")
     shingles = _shingle_sets(texts, words).groupBy("shingle_set").agg(F.first("shingles").alias("shingles"))
     compared = stored(met.join(shingles, "shingle_set").select("shingle_set", "minima", "shingles"), "compared")
 
-    stars = buckets.filter("shingle_set != hub").select(F.col("shingle_set").alias("one"), F.col("hub").alias("other")).distinct()
-    groups = components(_confirmed(stars, compared, percent))
-    more = stored(_confirmed(_likely_pairs(buckets, groups, compared, percent), compared, percent), "links")
+    groups = components(_star_links(buckets, compared, percent))
+    more = stored(_other_links(buckets, groups, compared, percent), "links")
     if not more.isEmpty():
         groups = components(groups.select("node", "component").union(more))
 

@@ -44,7 +44,7 @@ def rows():
     return list(zip(r.sample(range(10_000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("size,percent,block", [(4, 80, 256), (4, 80, 3), (5, 90, 256)])
+@pytest.mark.parametrize("size,percent,block", [(4, 80, 1024), (4, 80, 3), (5, 90, 1024)])
 def test_groups_equal_all_pairs(spark, monkeypatch, rows, size, percent, block):
     monkeypatch.setattr(minhash, "BLOCK", block)
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, shingles string, size int")

@@ -106,3 +106,9 @@ def snapshot_diff(
     ]
     changed = F.filter(F.array(*entries), lambda e: e.isNotNull())
     return joined.select(*keys, F.inline(changed))
+
+
+def missing_rows(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose keys no target row has: the insert half of a merge."""
+    held = target.select(*keys).distinct()
+    return rows.join(held, keys, "left_anti")

@@ -85,9 +85,9 @@ ERASED_COLUMNS = (
 
 @dataclass(frozen=True)
 class RefreshParams:
-    """Run values and business rules of one refresh run."""
+    """Run values and business rules of one refresh run; without ``since`` every live record counts."""
 
-    since: dt.datetime = DEFAULT_SINCE
+    since: dt.datetime | None = DEFAULT_SINCE
     run_ts: dt.datetime = DEFAULT_RUN_TS
     task: str = DEFAULT_TASK
     allowed_systems: tuple[int, ...] = (3, 4, 5)
@@ -105,6 +105,11 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def _changed(modified_on: str, p: RefreshParams) -> Column:
+    """Whether a record changed since the last run; a NULL time counts only where every time does."""
+    return F.lit(True) if p.since is None else F.coalesce(F.col(modified_on) >= ts_lit(p.since), F.lit(False))
+
+
 def _live(flag: str = "deleted") -> Column:
     return F.col(flag) == F.lit(False)
 
@@ -263,7 +268,6 @@ def _business_rows(t: Tables, p: RefreshParams) -> DataFrame:
     ``require_registration`` is off), so a business without one has them written as NULL and
     its attribute changes do not select it.
     """
-    since = ts_lit(p.since)
     keys = _keyed_businesses(t, p)
     reg = _registration_per_entity(t).withColumn("_has_reg", F.lit(True))
     pivot = attribute_pivot(t)
@@ -283,11 +287,9 @@ def _business_rows(t: Tables, p: RefreshParams) -> DataFrame:
     def gated(c: Column) -> Column:
         return F.when(gate, c)
 
-    changed = (F.col("entity_modified_on") >= since) | (
-        gate & (F.col("latest_modified_on") >= since)
-    )
+    changed = _changed("entity_modified_on", p) | (gate & _changed("latest_modified_on", p))
     employees_raw = gated(F.when(F.col("employees_op") == F.lit(SET), F.col("employees_value")))
-    return rows.where(F.coalesce(changed, F.lit(False))).select(
+    return rows.where(changed).select(
         "party_key",
         "entity_id",
         F.lit(p.output_system).cast("int").alias("source_system"),
@@ -312,16 +314,15 @@ def business_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame
 
 def changed_businesses(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
     """Live businesses the run selects, with whether the entity or its attributes changed."""
-    since = ts_lit(p.since)
     ent = live_businesses(t).join(
         business_party_keys(t, p).select("entity_id").distinct(), "entity_id", "left_semi"
     )
     reg = _registration_per_entity(t).select("entity_id", F.lit(True).alias("_has_reg"))
     pivot = attribute_pivot(t).select("entity_id", "latest_modified_on")
     rows = ent.join(reg, "entity_id", "left").join(pivot, "entity_id", "left")
-    entity_changed = F.coalesce(F.col("modified_on") >= since, F.lit(False))
+    entity_changed = _changed("modified_on", p)
     gate = F.col("_has_reg").isNotNull() if p.require_registration else F.lit(True)
-    attribute_changed = F.coalesce(gate & (F.col("latest_modified_on") >= since), F.lit(False))
+    attribute_changed = gate & _changed("latest_modified_on", p)
     return rows.select(
         "entity_id",
         entity_changed.alias("entity_changed"),
@@ -380,7 +381,7 @@ def provider_keys(t: Tables) -> DataFrame:
     )
 
 
-def _data_role_providers(t: Tables, p: RefreshParams) -> DataFrame:
+def data_role_providers(t: Tables, p: RefreshParams) -> DataFrame:
     return provider_keys(t).where(
         F.col("role").isin(list(p.roles))
         & ~F.col("provider_id").startswith(RESERVED_PROVIDER_PREFIX)
@@ -390,7 +391,7 @@ def _data_role_providers(t: Tables, p: RefreshParams) -> DataFrame:
 
 def distinct_providers(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
     """Distinct changed, live providers in the data roles, with their descriptions."""
-    rows = _data_role_providers(t, p).where(F.col("modified_on") >= ts_lit(p.since))
+    rows = data_role_providers(t, p).where(_changed("modified_on", p))
     return rows.groupBy("provider_id", "description").agg(
         F.countDistinct("role").alias("roles")
     )
@@ -410,7 +411,7 @@ def provider_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame
 
 def provider_description_conflicts(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
     """Providers with several distinct live descriptions, and the one the change set keeps."""
-    rows = _data_role_providers(t, p).where(F.col("description").isNotNull())
+    rows = data_role_providers(t, p).where(F.col("description").isNotNull())
     return (
         rows.groupBy("provider_id")
         .agg(
@@ -625,7 +626,8 @@ def run_refresh(
     """
     t = Tables(spark, tables_dir)
     root = state_dir or job_root(spark, tables_dir, "organisation_refresh")
-    label = version or f"run-{p.run_ts:%Y%m%dT%H%M%S}-since-{p.since:%Y%m%dT%H%M%S}"
+    since = f"{p.since:%Y%m%dT%H%M%S}" if p.since else "ever"
+    label = version or f"run-{p.run_ts:%Y%m%dT%H%M%S}-since-{since}"
     # The business branch is the costly part; it is computed once, written to the run's work
     # folder (which also cuts its lineage), and both outputs read it from there.
     work = VersionedTable(spark, f"{root}/work/business_rows").write(business_rows(t, p), label)

@@ -16,6 +16,7 @@ from conformer.plans import catalog as _catalog
 from conformer.plans import export as _export
 from conformer.plans import quality as _quality
 from conformer.plans import refresh as _refresh
+from conformer.plans import registration as _registration
 from conformer.plans import reports as _reports
 from conformer.plans import timeline as _timeline
 from conformer.plans.refresh import DEFAULT_RUN_TS, DEFAULT_SINCE, DEFAULT_TASK, RefreshParams
@@ -38,6 +39,17 @@ def organisation_refresh(spark: SparkSession, tables_dir: str, since: dt.datetim
     return _refresh.organisation_refresh(spark, tables_dir, since, run_ts, task, state_dir)
 
 
+def party_registration(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """New registry keys for live businesses and data-role providers that have none."""
+    return _registration.party_registration(spark, tables_dir, state_dir)
+
+
+def organisation_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                      task: str = "load", state_dir: str | None = None) -> DataFrame:
+    """The organisation table with a row added for every registered record that had none."""
+    return _registration.organisation_load(spark, tables_dir, run_ts, task, state_dir)
+
+
 def refresh_catch_up(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                      marks: tuple[dt.datetime, ...] = _refresh.CATCH_UP_MARKS, task: str = DEFAULT_TASK) -> DataFrame:
     """Final snapshot after replaying missed runs, by default monthly from July 2024 to January 2025."""

@@ -1,21 +1,24 @@
 """Log-probabilities of texts under a log-bilinear model trained with noise-contrastive estimation.
 
-The model predicts the class of each token from the classes of the tokens before it.  A class is one
-of the most frequent words, the end of a text, or all other words that share a last byte.  Within such
-a group a word's share follows its exact count in the whole training part of the corpus, so every
-known word and one unseen word per group have a probability, and together they sum to one.
-
-Counting and training take one pass over the training texts: every task counts its words and
-refines the same starting parameters on all of its texts, and the parameters are averaged.  The start
-comes from a bounded sample, which also fixes the classes.  Counts of the commonest words go to every
-task as a table of bounded size; the others are looked up by a join.
+The model predicts each token from vectors of the tokens before it, in two levels.  First comes a
+class: one of the most frequent words, or a group of words with similar endings.  Within a group the
+word follows, by vectors of its own.  The vocabulary holds every word frequent enough to learn from,
+by exact counts over the whole training part, so it and the number of groups grow with the corpus.
+All rarer words of a group share one place there and are told apart by their counts.  Every known word
+and one unseen word per group thus have a probability, and together they sum to one.
+
+The first parameters come from a bounded sample.  Every task then refines them on all of its training
+texts, and the results are averaged.  Counts of the commonest words go to every task as a table of
+bounded size; the others are looked up by a join.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,189 +26,282 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conformer.llm.sampling import held_out, sample_rows
-from conformer.llm.text import text_bytes
+from conformer.llm.sampling import held_out, sample_texts
+from conformer.llm.text import Memo, text_bytes
 from conformer.sources.scratch import stored
 
 #: Stands for the end of a text; no word is empty.
 END = b""
 
 
+def tokens(text: bytes) -> list[bytes]:
+    return [*text.lower().split(), END]
+
+
 @dataclass
-class LogBilinear:
-    """Parameters: vectors of context classes by distance, vectors and biases of predicted classes."""
+class Vocabulary:
+    """Rows of the vocabulary: single words first, then each group's shared place and its words.
 
-    words: dict[bytes, int]
-    groups: np.ndarray
-    context: np.ndarray
-    output: np.ndarray
-    bias: np.ndarray
-    noise: np.ndarray
+    ``starts`` holds the row at which every group begins and, last, the number of rows; ``bounds`` the
+    greatest reversed spelling of every group but the last.
+    """
 
-    @property
-    def start(self) -> int:
-        """The class that stands before a text's first token."""
-        return len(self.bias)
+    rows: dict[bytes, int]
+    starts: np.ndarray
+    bounds: list[bytes]
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, counts: dict[bytes, int], others: int, single: int = 60) -> Vocabulary:
+        """A vocabulary of the words in ``counts``; ``others`` is how often all other words occur."""
+        ranked = sorted(counts, key=lambda w: (-counts[w], w))
+        alone = ranked[:single] if END in ranked[:single] else [END, *ranked[: single - 1]]
+        grouped = sorted((w for w in ranked if w not in set(alone)), key=lambda w: w[::-1])
+        groups = max(1, round(len(grouped) ** 0.5))
+        cuts = [len(grouped) * g // groups for g in range(groups + 1)]
+        rows, sizes, starts = {w: i for i, w in enumerate(alone)}, [counts.get(w, 0) for w in alone], []
+        for low, high in zip(cuts, cuts[1:]):
+            starts.append(len(sizes))
+            rows |= {w: len(sizes) + 1 + i for i, w in enumerate(grouped[low:high])}
+            sizes += [others / groups, *(counts[w] for w in grouped[low:high])]
+        bounds = [grouped[c - 1][::-1] for c in cuts[1:-1]]
+        return cls(rows, np.array([*starts, len(sizes)]), bounds, np.array(sizes) + 0.5)
 
-    def classes(self, tokens: list[bytes]) -> list[int]:
-        words, groups = self.words, self.groups
-        return [words[t] if t in words else groups[t[-1]] for t in tokens]
+    @property
+    def single(self) -> int:
+        return int(self.starts[0])
 
-    def hidden(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The predicted vector for each position ``at`` of a padded class sequence."""
-        return sum(self.context[i][ids[at - 1 - i]] for i in range(len(self.context)))
+    def group(self, word: bytes) -> int:
+        return bisect_right(self.bounds, word[::-1])
 
-    def log_probabilities(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the normalised probabilities of the classes at ``at``."""
-        found = np.empty(len(at), np.float32)
-        for i in range(0, len(at), 4096):
-            block = at[i : i + 4096]
-            scores = self.hidden(ids, block) @ self.output.T
-            scores += self.bias
-            right = scores[np.arange(len(block)), ids[block]]
-            top = scores.max(1)
-            scores -= top[:, None]
-            found[i : i + 4096] = right - top - np.log(np.exp(scores, out=scores).sum(1))
+    def lookup(self) -> Memo:
+        """Rows by word; words outside the vocabulary get the shared place of their group."""
+        found = Memo(lambda word: int(self.starts[self.group(word)]), limit=500_000 + 2 * len(self.rows))
+        found.update(self.rows)
         return found
 
-    def train(self, ids: np.ndarray, at: np.ndarray, rng: np.random.Generator, rate: float = 0.1, batch: int = 4096, drawn: int = 48) -> None:
-        """One pass of noise-contrastive estimation, with noise classes shared by each batch.
-
-        Steps follow AdaGrad, whose sums of squares start anew with every pass.
-        """
-        prior, width = np.log(drawn * self.noise).astype(np.float32), np.arange(self.output.shape[1])
-        tables = [self.output, *self.context]
-        squares = [np.full_like(t, 1e-2) for t in tables]
-        bias_squares = np.full_like(self.bias, 1e-2)
-        draws = rng.choice(len(self.noise), (-(-len(at) // batch), drawn), p=self.noise)
-
-        def summed(rows: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
-            cells = (rows[:, None] * len(width) + width).ravel()
-            return np.bincount(cells, values.ravel(), like.size).reshape(like.shape)
-
-        for i, noise in enumerate(draws):
-            block = at[i * batch : (i + 1) * batch]
-            target, hidden = ids[block], self.hidden(ids, block)
-            own = np.einsum("ij,ij->i", hidden, self.output[target]) + self.bias[target] - prior[target]
-            other = hidden @ self.output[noise].T + self.bias[noise] - prior[noise]
-            miss = 1 / (1 + np.exp(own.clip(-30, 30)))
-            false = 1 / (1 + np.exp(-other.clip(-30, 30)))
-            back = miss[:, None] * self.output[target] - false @ self.output[noise]
-            steps = [summed(target, miss[:, None] * hidden, self.output) - summed(noise, false.T @ hidden, self.output)]
-            steps += [summed(ids[block - 1 - k], back, t) for k, t in enumerate(self.context)]
-            for table, square, step in zip(tables, squares, steps):
-                step /= len(block)
-                square += step**2
-                table += rate * step / np.sqrt(square)
-            step = (np.bincount(target, miss, len(self.bias)) - np.bincount(noise, false.sum(0), len(self.bias))) / len(block)
-            bias_squares += step**2
-            self.bias += rate * step / np.sqrt(bias_squares)
-
-    def parameters(self) -> np.ndarray:
-        return np.concatenate([self.context.ravel(), self.output.ravel(), self.bias])
-
-    def with_parameters(self, flat: np.ndarray) -> LogBilinear:
-        a, b = self.context.size, self.context.size + self.output.size
-        flat = flat.astype(np.float32)
-        return replace(
-            self,
-            context=flat[:a].reshape(self.context.shape).copy(),
-            output=flat[a:b].reshape(self.output.shape).copy(),
-            bias=flat[b:].copy(),
+    def classes(self) -> np.ndarray:
+        """The class of every row: its own for single words, one for each group."""
+        sizes = np.diff(self.starts)
+        return np.r_[np.arange(self.single), self.single + np.repeat(np.arange(len(sizes)), sizes)]
+
+
+@dataclass
+class LogBilinear:
+    """Vectors of context words by distance, and vectors and biases of predicted classes and words."""
+
+    context: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
+    words: np.ndarray
+    word_bias: np.ndarray
+
+    @classmethod
+    def start(cls, vocabulary: Vocabulary, size: int = 16, reach: int = 3) -> LogBilinear:
+        """Parameters that predict every word by its frequency alone."""
+        rng, rows, classes = np.random.default_rng(0), len(vocabulary.counts), vocabulary.classes()
+        mass = np.bincount(classes, vocabulary.counts)
+        vectors = lambda *shape: rng.normal(0, 0.1, (*shape, size)).astype(np.float32)
+        return cls(
+            vectors(reach, rows + 1),
+            vectors(len(mass)),
+            np.log(mass / mass.sum()).astype(np.float32),
+            np.zeros((rows, size), np.float32),
+            np.log(vocabulary.counts / mass[classes]).astype(np.float32),
         )
 
+    def parts(self) -> list[np.ndarray]:
+        return [self.context, self.output, self.bias, self.words, self.word_bias]
 
-def tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+    def flat(self) -> np.ndarray:
+        return np.concatenate([p.ravel() for p in self.parts()])
 
+    def with_flat(self, flat: np.ndarray) -> LogBilinear:
+        cuts = np.cumsum([p.size for p in self.parts()])[:-1]
+        made = [part.reshape(old.shape).astype(np.float32) for part, old in zip(np.split(flat, cuts), self.parts())]
+        return replace(self, **dict(zip(("context", "output", "bias", "words", "word_bias"), made)))
 
-def padded(model: LogBilinear, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Class sequence of several texts, each after a run of start classes, and the tokens' positions."""
-    pad = [model.start] * len(model.context)
-    ids = np.array([c for t in texts for c in (*pad, *model.classes(t))], np.int64)
-    return ids, np.flatnonzero(ids != model.start)
-
-
-def starting_model(texts: list[bytes], frequent: int = 200, groups: int = 40, size: int = 16, reach: int = 5, passes: int = 6) -> LogBilinear:
-    """Classes and first parameters from a sample of texts."""
-    split = [tokens(t) for t in texts]
-    counts = Counter(w for t in split for w in t)
-    words = {w: i for i, (w, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:frequent])}
-    words.setdefault(END, len(words))
-    last = Counter()
-    for w, n in counts.items():
-        if w not in words:
-            last[w[-1]] += n
-    named = sorted(last, key=lambda b: (-last[b], b))[: groups - 1]
-    group = np.full(256, len(words), np.int64)
-    group[named] = len(words) + 1 + np.arange(len(named))
-    n, rng = len(words) + 1 + len(named), np.random.default_rng(0)
-    model = LogBilinear(
-        words, group, rng.normal(0, 0.1, (reach, n + 1, size)).astype(np.float32),
-        rng.normal(0, 0.1, (n, size)).astype(np.float32), np.zeros(n, np.float32), np.ones(n) / n,
-    )
-    ids, at = padded(model, split)
-    shares = np.bincount(ids[at], minlength=n) + 1.0
-    model.noise = shares / shares.sum()
-    model.bias = np.log(model.noise).astype(np.float32)
-    for i in range(passes):
-        model.train(ids, at, rng, rate=0.3 / (1 + i))
+    def hidden(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The predicted vector for each position ``at`` of a padded sequence of rows."""
+        return sum(self.context[i][ids[at - 1 - i]] for i in range(len(self.context)))
+
+
+def _normalised(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Logarithms of the softmax of every row of ``scores`` at the column ``right``."""
+    chosen, top = scores[np.arange(len(scores)), right], scores.max(1)
+    scores -= top[:, None]
+    return chosen - top - np.log(np.exp(scores, out=scores).sum(1))
+
+
+def _contrast(hidden: np.ndarray, target: np.ndarray, noise: np.ndarray, log_noise: np.ndarray, output: np.ndarray, bias: np.ndarray):
+    """Gradients of noise-contrastive estimation, with noise shared by a batch: for outputs, biases and ``hidden``."""
+    own = np.einsum("ij,ij->i", hidden, output[target]) + bias[target] - log_noise[target]
+    other = hidden @ output[noise].T + bias[noise] - log_noise[noise]
+    miss, false = 1 / (1 + np.exp(own.clip(-30, 30))), 1 / (1 + np.exp(-other.clip(-30, 30)))
+    step = _summed(target, miss[:, None] * hidden, output) - _summed(noise, false.T @ hidden, output)
+    bias_step = np.bincount(target, miss, len(bias)) - np.bincount(noise, false.sum(0), len(bias))
+    return step, bias_step, miss[:, None] * output[target] - false @ output[noise]
+
+
+def _summed(rows: np.ndarray, values: np.ndarray, like: np.ndarray) -> np.ndarray:
+    width = like.shape[1]
+    return np.bincount((rows[:, None] * width + np.arange(width)).ravel(), values.ravel(), like.size).reshape(like.shape)
+
+
+class Trainer:
+    """Refines a model text by text; steps follow AdaGrad."""
+
+    def __init__(self, vocabulary: Vocabulary, model: LogBilinear, rate: float, seed: int, drawn: int = 32):
+        self.vocabulary, self.model, self.rate, self.drawn = vocabulary, model, rate, drawn
+        self.classes, self.rng = vocabulary.classes(), np.random.default_rng(seed)
+        mass = np.bincount(self.classes, vocabulary.counts)
+        self.shares = mass / mass.sum()
+        self.squares = [np.full_like(p, 1e-2) for p in model.parts()]
+
+    def _move(self, part: int, step: np.ndarray, rows: slice | int = slice(None)) -> None:
+        square, table = self.squares[part][rows], self.model.parts()[part][rows]
+        square += step**2
+        table += self.rate * step / np.sqrt(square)
+
+    def train(self, ids: np.ndarray, at: np.ndarray, batch: int = 16384) -> None:
+        model, log_noise, found = self.model, np.log(self.drawn * self.shares).astype(np.float32), []
+        for low in range(0, len(at), batch):
+            block = at[low : low + batch]
+            hidden, noise = model.hidden(ids, block), self.rng.choice(len(self.shares), self.drawn, p=self.shares)
+            step, bias_step, back = _contrast(hidden, self.classes[ids[block]], noise, log_noise, model.output, model.bias)
+            self._move(1, step / len(block))
+            self._move(2, bias_step / len(block))
+            for k, table in enumerate(model.context):
+                self._move(0, _summed(ids[block - 1 - k], back, table) / len(block), k)
+            found.append(hidden)
+        self._train_words(ids[at], np.concatenate(found))
+
+    def _train_words(self, rows: np.ndarray, hidden: np.ndarray) -> None:
+        for low, high, inside in by_group(self.vocabulary, rows):
+            if high - low < 2:
+                continue
+            shares = self.vocabulary.counts[low:high] / self.vocabulary.counts[low:high].sum()
+            noise = self.rng.choice(high - low, self.drawn // 2, p=shares)
+            step, bias_step, _ = _contrast(
+                hidden[inside], rows[inside] - low, noise, np.log(len(noise) * shares).astype(np.float32),
+                self.model.words[low:high], self.model.word_bias[low:high],
+            )
+            self._move(3, step / len(inside), slice(low, high))
+            self._move(4, bias_step / len(inside), slice(low, high))
+
+
+def by_group(vocabulary: Vocabulary, rows: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """First and last row of every group that occurs in ``rows``, and the places where it does."""
+    inside = np.flatnonzero(rows >= vocabulary.single)
+    inside = inside[np.argsort(rows[inside], kind="stable")]
+    ends = np.searchsorted(rows[inside], vocabulary.starts)
+    for g in np.flatnonzero(np.diff(ends)):
+        yield int(vocabulary.starts[g]), int(vocabulary.starts[g + 1]), inside[ends[g] : ends[g + 1]]
+
+
+def log_probabilities(vocabulary: Vocabulary, model: LogBilinear, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the normalised probabilities of the rows at the positions ``at``."""
+    rows, hidden, found = ids[at], model.hidden(ids, at), np.empty(len(at), np.float32)
+    classes = vocabulary.classes()[rows]
+    for i in range(0, len(at), 1024):
+        found[i : i + 1024] = _normalised(hidden[i : i + 1024] @ model.output.T + model.bias, classes[i : i + 1024])
+    for low, high, inside in by_group(vocabulary, rows):
+        for i in range(0, len(inside), 1024):
+            some = inside[i : i + 1024]
+            found[some] += _normalised(hidden[some] @ model.words[low:high].T + model.word_bias[low:high], rows[some] - low)
+    return found
+
+
+def padded(lookup: dict[bytes | None, int], model: LogBilinear, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of several texts, each after a run of the row that stands before any text, and the tokens' positions."""
+    reach, before = len(model.context), model.context.shape[1] - 1
+    lookup[None], pad = before, [None] * reach
+    ids = np.fromiter(map(lookup.__getitem__, chain.from_iterable(chain(pad, t) for t in texts)), np.int64)
+    return ids, np.flatnonzero(ids != before)
+
+
+def blocks(texts: Iterable[bytes], most: int = 100_000) -> Iterator[list[list[bytes]]]:
+    """The tokens of the texts, in lists of about ``most`` tokens; a longer text has a list of its own."""
+    held, n = [], 0
+    for text in texts:
+        split = tokens(text)
+        if held and n + len(split) > most:
+            yield held
+            held, n = [], 0
+        held.append(split)
+        n += len(split)
+    if held:
+        yield held
+
+
+def starting_model(vocabulary: Vocabulary, texts: list[bytes], passes: int = 6) -> LogBilinear:
+    """First parameters, from a sample of texts."""
+    model, lookup = LogBilinear.start(vocabulary), vocabulary.lookup()
+    rows = [padded(lookup, model, block) for block in blocks(texts)]
+    for i in range(passes):  # each pass takes smaller steps
+        trainer = Trainer(vocabulary, model, rate=0.3 / (1 + i), seed=i)
+        for ids, at in rows:
+            trainer.train(ids, at, batch=4096)
     return model
 
 
-def _pass(train: DataFrame, start: LogBilinear, block: int = 500_000) -> DataFrame:
-    """Word counts and refined parameters of every task, as one stored table."""
-    shared = train.sparkSession.sparkContext.broadcast(start)
+def _counted(train: DataFrame, block: int = 500_000) -> DataFrame:
+    """How often every word occurs in the training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value.with_parameters(shared.value.parameters())
-        rng, counts, seen = np.random.default_rng(1 + TaskContext.get().partitionId()), Counter(), 0
+        counts = Counter()
 
-        def counted() -> pa.RecordBatch:
-            columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64()), pa.nulls(len(counts), pa.binary())]
+        def rows() -> pa.RecordBatch:
+            made = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
             counts.clear()
-            return pa.RecordBatch.from_arrays(columns, ["word", "n", "parameters"])
+            return made
 
         for batch in batches:
-            split: list[list[bytes]] = []
             for value in batch.column(0):
-                split.append(tokens(value.as_py()))
-                counts.update(split[-1])
-                if sum(map(len, split[-1:])) > 100_000 or len(split) == 200:
-                    ids, at = padded(model, split)
-                    model.train(ids, at, rng, rate=0.05)
-                    seen, split = seen + len(at), []
-            if split:
-                ids, at = padded(model, split)
-                model.train(ids, at, rng, rate=0.05)
-                seen += len(at)
+                counts.update(tokens(value.as_py()))
             if len(counts) > block:
-                yield counted()
-        yield counted()
-        if seen:
-            flat = [model.parameters().astype("<f4").tobytes()]
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.binary()), pa.array([seen], pa.int64()), pa.array(flat, pa.binary())], ["word", "n", "parameters"])
+                yield rows()
+        yield rows()
 
-    return stored(train.mapInArrow(run, "word binary, n bigint, parameters binary"), "word-counts")
+    return stored(train.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "counts")
 
 
-def _averaged(start: LogBilinear, rows: DataFrame) -> LogBilinear:
-    """Parameters averaged over tasks by their tokens; tasks are first averaged on the executors."""
-    size = start.parameters().size
+def _refined(train: DataFrame, vocabulary: Vocabulary, start: LogBilinear) -> LogBilinear:
+    """The model after one pass over all training texts: every task's parameters, averaged by its tokens."""
+    shared = train.sparkSession.sparkContext.broadcast((vocabulary, start))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weight = np.zeros(size), 0
+    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, start = shared.value
+        model, seen, lookup = start.with_flat(start.flat()), 0, vocabulary.lookup()
+        trainer = Trainer(vocabulary, model, rate=0.1, seed=1 + TaskContext.get().partitionId())
         for batch in batches:
-            for n, flat in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total += n * np.frombuffer(flat, "<f4").astype(float)
-                weight += n
+            for block in blocks(value.as_py() for value in batch.column(0)):
+                ids, at = padded(lookup, model, block)
+                trainer.train(ids, at)
+                seen += len(at)
+        if seen:
+            yield _parameters(seen, model.flat())
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, weight = 0.0, 0
+        for batch in batches:
+            for n, flat in zip(batch.column(0), batch.column(1)):
+                total = total + n.as_py() * np.frombuffer(flat.as_py(), "<f4").astype(float)
+                weight += n.as_py()
         if weight:
-            yield pa.RecordBatch.from_arrays([pa.array([weight], pa.int64()), pa.array([(total / weight).astype("<f4").tobytes()], pa.binary())], ["n", "parameters"])
+            yield _parameters(weight, total / weight)
 
-    parts = rows.filter("parameters IS NOT NULL").select("n", "parameters").coalesce(32).mapInArrow(run, "n bigint, parameters binary").collect()
-    if not parts:
+    kind = "n bigint, parameters binary"
+    found = stored(train.mapInArrow(refine, kind), "parameters")
+    # Averages of averages, so that the driver gets four rows however many tasks there were.
+    rows = found.coalesce(64).mapInArrow(average, kind).repartition(4).mapInArrow(average, kind).collect()
+    if not rows:
         return start
-    return start.with_parameters(np.average([np.frombuffer(p["parameters"], "<f4") for p in parts], 0, [p["n"] for p in parts]))
+    return start.with_flat(np.average([np.frombuffer(r["parameters"], "<f4") for r in rows], 0, [r["n"] for r in rows]))
+
+
+def _parameters(n: int, flat: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([flat.astype("<f4").tobytes()], pa.binary())], ["n", "parameters"])
 
 
 def _commonest(counts: DataFrame, most: int) -> dict[bytes, int]:
@@ -223,56 +319,63 @@ def _commonest(counts: DataFrame, most: int) -> dict[bytes, int]:
     return {bytes(r["word"]): r["n"] for r in counts.filter(level >= least).collect()}
 
 
+def _shared_places(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """Of every row, the logarithm of what its shared place holds; zero where a word has its own row."""
+    shared = counts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        held = np.zeros((2, len(vocabulary.starts) - 1), np.int64)
+        for batch in batches:
+            for word, n in zip(*(c.to_pylist() for c in batch.columns)):
+                if word not in vocabulary.rows:
+                    held[:, vocabulary.group(word)] += n, 1
+        yield pa.RecordBatch.from_arrays([pa.array(range(held.shape[1]), pa.int64()), *map(pa.array, held)], ["g", "n", "words"])
+
+    sums = counts.select("word", "n").mapInArrow(run, "g bigint, n bigint, words bigint").groupBy("g").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
+    found = np.zeros(len(vocabulary.counts))
+    found[vocabulary.starts[:-1]] = np.log10(0.5)
+    for r in sums.collect():
+        found[vocabulary.starts[r["g"]]] = np.log10(r["n"] + 0.5 * (r["words"] + 1))
+    return found
+
+
 def score_texts(docs: DataFrame, folds: int = 5, fold_held: int = 1, sample: int = 1500, common: int = 200_000) -> DataFrame:
     """Log10 probability of every whole text, with its unigram baseline.
 
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.  Documents of the
     fold ``fold_held`` are scored but not learned from.  ``sample`` bounds the texts that the starting
     parameters are fitted on, ``common`` the words whose counts are sent to every task; counts
-    cover all training texts.  NULL and empty texts consist of their end alone.
+    cover all training texts.  The vocabulary holds the common words that occur at least a tenth of
+    the square root of all tokens.  NULL and empty texts consist of their end alone.
     """
-    train = docs.filter(~held_out(docs, folds, fold_held))
-    first = sample_rows(train.select(train["doc_id"], text_bytes(train).alias("text")), sample).collect()
-    start = starting_model([bytes(r["text"]) for r in first])
-    passed = _pass(train.select(text_bytes(train).alias("text")), start)
-    model = _averaged(start, passed)
-    counts = stored(passed.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "counts")
-
-    last = F.conv(F.hex(F.substring("word", -1, 1)), 16, 10).cast("int")
-    by_byte = counts.groupBy(last.alias("last")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()
-    total, distinct = sum(r["n"] for r in by_byte), sum(r["v"] for r in by_byte)
+    train = docs.filter(~held_out(docs, folds, fold_held)).select("doc_id", text_bytes(docs).alias("text"))
+    counts = _counted(train.select("text"))
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = _commonest(counts, common)
-    inside, kinds = np.zeros(model.start), np.zeros(model.start)
-    for r in by_byte:
-        if r["last"] is not None:
-            inside[model.groups[r["last"]]] += r["n"]
-            kinds[model.groups[r["last"]]] += r["v"]
-    own = counts.filter(F.col("word").isin([bytearray(w) for w in model.words if w])).collect()
-    for r in own:
-        inside[model.groups[r["word"][-1]]] -= r["n"]
-        kinds[model.groups[r["word"][-1]]] -= 1
-    shares = -np.log10(inside + 0.5 * (kinds + 1))
-    shares[: len(model.words)] = 0
-    shared = docs.sparkSession.sparkContext.broadcast((model, top, shares))
+    named = {w: n for w, n in top.items() if n >= 0.1 * total**0.5}
+    vocabulary = Vocabulary.of(named, total - sum(named.values()))
+    model = _refined(train.select("text"), vocabulary, starting_model(vocabulary, sample_texts(train, sample)))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model, top, _shared_places(counts, vocabulary)))
 
     source = docs.select(docs["doc_id"], held_out(docs, folds, fold_held).alias("held_out"), text_bytes(docs).alias("text"))
     names = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "score", "word", "times", "grouped"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, top, shares = shared.value
-        logs = {w: float(np.log10(n + 0.5)) for w, n in top.items()}
+        vocabulary, model, top, places = shared.value
+        lookup, logs = vocabulary.lookup(), {w: float(np.log10(n + 0.5)) for w, n in top.items()}
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for low in range(0, batch.num_rows, 200):
-                part = batch.slice(low, 200)
-                split = [tokens(t) for t in part.column(2).to_pylist()]
-                ids, at = padded(model, split)
-                classes = ids[at]
-                value = model.log_probabilities(ids, at) / np.log(10) + shares[classes]
+            low = 0
+            for split in blocks(value.as_py() for value in batch.column(2)):
+                part = batch.slice(low, len(split))
+                low += len(split)
+                ids, at = padded(lookup, model, split)
+                value = log_probabilities(vocabulary, model, ids, at) / np.log(10) - places[ids[at]]
                 known = np.array([logs.get(w, np.nan) for t in split for w in t])
                 rare = np.isnan(known)
                 known[rare] = 0
-                value += np.where(classes >= len(model.words), known, 0)
+                value += np.where(places[ids[at]] != 0, known, 0)
                 ends = np.cumsum([len(t) for t in split])
                 starts = np.r_[0, ends[:-1]]
                 sums = [np.add.reduceat(x, starts) for x in (known, value)]
@@ -289,7 +392,7 @@ def score_texts(docs: DataFrame, folds: int = 5, fold_held: int = 1, sample: int
                 if seen:
                     n = len(seen)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([r for r, _ in seen], pa.int64()), none(n, part.column(0).type), none(n, pa.bool_()), none(n, pa.int64()), none(n, pa.int64()), none(n, pa.float64()), none(n, pa.float64()), pa.array([w for _, w in seen], pa.binary()), pa.array(list(seen.values()), pa.int64()), pa.array([w not in model.words for _, w in seen], pa.bool_())],
+                        [pa.array([r for r, _ in seen], pa.int64()), none(n, part.column(0).type), none(n, pa.bool_()), none(n, pa.int64()), none(n, pa.int64()), none(n, pa.float64()), none(n, pa.float64()), pa.array([w for _, w in seen], pa.binary()), pa.array(list(seen.values()), pa.int64()), pa.array([w not in vocabulary.rows for _, w in seen], pa.bool_())],
                         names,
                     )
 

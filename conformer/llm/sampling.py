@@ -30,3 +30,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, train: Column
         chosen = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(ids, "doc_id", "left_semi")
         texts[value] = [bytes(r["text"] or b"") for r in sorted(chosen.collect(), key=lambda r: (r["doc_id"], r["text"] or b""))]
     return texts
+
+
+def sample_texts(docs: DataFrame, size: int, most_bytes: int = 16_000_000) -> list[bytes]:
+    """Whole texts of about ``size`` documents, of ``most_bytes`` at most: the same ones at every run.
+
+    Documents are chosen by a hash of their ids, below a limit that follows from how many there are,
+    so tasks send the driver little more than what is taken.  Rows without an id are left out.
+    """
+    named = docs.filter("doc_id IS NOT NULL").withColumn("draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)))
+    share = min(1.0, 1.2 * size / max(1, named.count()))
+    drawn = named.filter(F.col("draw") < int(share * (1 << 40)))
+    sizes = drawn.groupBy("draw", "doc_id").agg(F.sum(F.octet_length("text")).alias("size")).orderBy("draw", "doc_id").limit(size)
+    ids, taken = [], 0
+    for r in sizes.collect():
+        taken += r["size"]
+        if taken > most_bytes:
+            break
+        ids.append(r["doc_id"])
+    return [bytes(r["text"]) for r in drawn.filter(F.col("doc_id").isin(ids)).orderBy("draw", "doc_id", "text").collect()]

@@ -209,16 +209,48 @@ def test_text_probabilities(docs, rows, common):
     assert all(r["score"] < 0 for r in got)
 
 
-def test_model_probabilities_sum_to_one():
-    texts = [b"the cat sat on the mat", b"the dog sat", b"a cat ran to the dog"] * 20
-    model = language_model.starting_model(texts, frequent=5, groups=4)
-    ids, at = language_model.padded(model, [language_model.tokens(texts[0])])
-    total = 0.0
-    for c in range(model.start):
-        changed = ids.copy()
-        changed[at[2]] = c
-        total += math.exp(model.log_probabilities(changed, at[2:3])[0])
-    assert total == pytest.approx(1, abs=1e-4)
+def plain_log10(vocabulary, model, before, row):
+    """Log10 probability of a vocabulary row after the rows ``before``, nearest first, by its definition."""
+    hidden = sum(model.context[i][r].astype(float) for i, r in enumerate(before))
+    softmax = lambda scores: np.exp(scores) / np.exp(scores).sum()
+    found = math.log10(softmax(model.output @ hidden + model.bias)[vocabulary.classes()[row]])
+    for low, high in zip(vocabulary.starts, vocabulary.starts[1:]):
+        if low <= row < high:
+            found += math.log10(softmax(model.words[low:high] @ hidden + model.word_bias[low:high])[row - low])
+    return found
+
+
+def test_model_scores_equal_a_plain_calculation(spark, monkeypatch):
+    r, models = random.Random(8), []
+    known = [f"w{i}" for i in range(90)]  # words made up for the test
+    texts = [" ".join(r.choices(known, [1 / (i + 1) for i in range(90)], k=r.randint(0, 50))) + f" rare{i % 40}" for i in range(300)]
+    texts += [None, " ".join(r.choices(known, k=3000))]
+    refined = language_model._refined
+    monkeypatch.setattr(language_model, "_refined", lambda train, v, start: models.append((v, refined(train, v, start))) or models[0][1])
+    monkeypatch.setattr(language_model.Vocabulary.of.__func__, "__defaults__", (5,))
+    got = {x["doc_id"]: x["score"] for x in language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+
+    (vocabulary, model), split = models[0], [[*(t or "").encode().split(), b""] for t in texts]
+    assert len(vocabulary.starts) > 3 and len(vocabulary.rows) > 20
+    counts = Counter(w for i, t in enumerate(split) for w in t if zlib.crc32(str(i).encode()) % 5 != 1)
+    rest = [[n for w, n in counts.items() if w not in vocabulary.rows and vocabulary.group(w) == g] for g in range(len(vocabulary.starts) - 1)]
+    row = lambda w: vocabulary.rows.get(w, int(vocabulary.starts[vocabulary.group(w)]))
+    for i in (*range(0, 300, 7), 300, 301):
+        total, before = 0.0, [len(vocabulary.counts)] * 5
+        for w in split[i]:
+            total += plain_log10(vocabulary, model, before, row(w))
+            if w not in vocabulary.rows:
+                held = rest[vocabulary.group(w)]
+                total += math.log10((counts[w] + 0.5) / (sum(held) + 0.5 * (len(held) + 1)))
+            before = [row(w), *before[:-1]]
+        assert got[i] == pytest.approx(total, rel=1e-4)
+    after = [3, 0, 7]
+    assert sum(10 ** plain_log10(vocabulary, model, after, k) for k in range(len(vocabulary.counts))) == pytest.approx(1)
+
+
+def test_blocks_keep_long_texts_apart():
+    texts = [b"a " * n for n in (5, 60, 200, 3, 3)]
+    assert [[len(t) for t in block] for block in language_model.blocks(texts, most=100)] == [[6, 61], [201], [4, 4]]
 
 
 def test_toxicity_on_held_out_texts():

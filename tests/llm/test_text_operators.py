@@ -236,7 +236,7 @@ def test_model_scores_equal_a_plain_calculation(spark, monkeypatch):
     rest = [[n for w, n in counts.items() if w not in vocabulary.rows and vocabulary.group(w) == g] for g in range(len(vocabulary.starts) - 1)]
     row = lambda w: vocabulary.rows.get(w, int(vocabulary.starts[vocabulary.group(w)]))
     for i in (*range(0, 300, 7), 300, 301):
-        total, before = 0.0, [len(vocabulary.counts)] * 5
+        total, before = 0.0, [len(vocabulary.counts)] * len(model.context)
         for w in split[i]:
             total += plain_log10(vocabulary, model, before, row(w))
             if w not in vocabulary.rows:

@@ -285,22 +285,15 @@ def staging_duplicate_rows(t: Tables) -> DataFrame:
 
 
 def _table_checks(name: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
-    """(table_name, check, rows) for the given conditions plus NULL flags and repeated rows."""
-    counts = df.agg(*[_count(c).alias(k) for k, c in checks.items()])
-    stacked = counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(k).alias("check"), F.col(k).cast("bigint").alias("rows"))
-                    for k in checks
-                ]
-            )
-        )
-    )
-    repeats = _repeat_counts(df).select(
-        F.lit("repeated_rows").alias("check"), F.col("extra_rows").alias("rows")
-    )
-    return stacked.unionByName(repeats).select(F.lit(name).alias("table_name"), "check", "rows")
+    """(table_name, check, rows) for the given conditions plus repeated rows, from one scan.
+
+    Equal rows are grouped first, with their number; every check then adds up those numbers.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    values = {k: F.when(c, F.col("_n")) for k, c in checks.items()} | {"repeated_rows": F.col("_n") - 1}
+    counts = per_row.agg(*[F.coalesce(F.sum(v), F.lit(0)).cast("bigint").alias(k) for k, v in values.items()])
+    entries = [F.struct(F.lit(k).alias("check"), F.col(k).alias("rows")) for k in values]
+    return counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*entries)))
 
 
 def staging_quality_report(t: Tables) -> DataFrame:

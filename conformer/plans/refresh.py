@@ -31,6 +31,7 @@ from conformer.operators.lookups import surrogate_key_lookup
 from conformer.operators.pivots import SET, AttributeSpec, conditional_pivot, latest_tristate_pivot
 from conformer.operators.update import keyed_update, new, old, tristate_patch
 from conformer.operators.versions import greatest_per_key, latest_effective, latest_sequence
+from conformer.sources.scratch import stored
 from conformer.sources.tables import STAGING_TABLES, Tables
 from conformer.sources.versioned import VersionedTable, job_root
 
@@ -528,16 +529,19 @@ AUDITED_COLUMNS = (
 )
 
 
-def unmatched_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+def unmatched_changes(
+    t: Tables, p: RefreshParams = RefreshParams(), changes: DataFrame | None = None
+) -> DataFrame:
     """Change rows with no target row in the output system, and whether the key is held elsewhere.
 
     The target is reduced to one row per party key first, so the join sees distinct keys.
+    ``changes`` may hold this run's change set already computed.
     """
     org = t["organisation"].groupBy("party_key").agg(
         F.max(F.col("source_system") == F.lit(p.output_system)).alias("_in_output"),
         F.max(F.col("source_system") != F.lit(p.output_system)).alias("_in_other"),
     )
-    cs = organisation_change_set(t, p).select("party_key", "origin")
+    cs = (changes if changes is not None else organisation_change_set(t, p)).select("party_key", "origin")
     j = cs.join(org, "party_key", "left")
     return j.where(~F.coalesce(F.col("_in_output"), F.lit(False))).select(
         "party_key", "origin", F.coalesce(F.col("_in_other"), F.lit(False)).alias("has_other_system")
@@ -573,8 +577,12 @@ def refresh_column_changes(t: Tables, p: RefreshParams = RefreshParams()) -> Dat
 
 
 def refresh_run_summary(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
-    """Counts of one run as (measure, value) rows; every measure is present, 0 when none."""
-    cs = organisation_change_set(t, p)
+    """Counts of one run as (measure, value) rows; every measure is present, 0 when none.
+
+    The business rows and the change set are written once, and every count reads them from there.
+    """
+    rows = stored(business_rows(t, p), "business-rows")
+    cs = stored(organisation_change_set(t, p, rows), "changes")
     origins = cs.groupBy(F.concat(F.col("origin"), F.lit("_rows")).alias("measure")).agg(
         F.count(F.lit(1)).alias("value")
     )
@@ -591,10 +599,10 @@ def refresh_run_summary(t: Tables, p: RefreshParams = RefreshParams()) -> DataFr
     op_counts = applied.agg(*op_aggs).select(
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
     )
-    unmatched = unmatched_changes(t, p).agg(F.count(F.lit(1)).alias("value")).select(
+    unmatched = unmatched_changes(t, p, cs).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("unmatched_rows").alias("measure"), "value"
     )
-    rejected = rejected_values(t, p).agg(F.count(F.lit(1)).alias("value")).select(
+    rejected = rejected_values(t, p, rows).agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("rejected_values").alias("measure"), "value"
     )
     found = origins.unionByName(op_counts).unionByName(unmatched).unionByName(rejected)

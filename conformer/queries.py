@@ -375,6 +375,12 @@ def catalog_datasets(spark: SparkSession, tables_dir: str, catalog: Mapping[str,
     return _catalog.catalog_datasets(_r(spark, tables_dir), catalog, params)
 
 
+def organisation_dossier(spark: SparkSession, tables_dir: str, catalog: Mapping[str, CatalogQuery] | None = None,
+                         params: Mapping[str, object] | None = None) -> DataFrame:
+    """Every row of a catalog's datasets for all registered parties; by default, all their staging rows."""
+    return _catalog.organisation_dossier(Tables(spark, tables_dir), catalog, params)
+
+
 def report_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None, render=None,
                   state_dir: str | None = None, values: ReportParams = ReportParams()) -> DataFrame:
     """Write one document per mapping and return one status row per mapping.

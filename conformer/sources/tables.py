@@ -1,7 +1,8 @@
 """Declared schemas of the staging, conformed and report tables, and a reader that uses them.
 
-Every table is read with an explicit schema, so a drifted extract fails at the scan instead of
-silently changing types downstream, and no inference pass is needed over large folders.
+Every table that the jobs use is read with an explicit schema, so a drifted extract fails at the scan
+instead of silently changing types downstream.  Other tables of a folder, such as those that only a
+caller's catalog names, are read with the schema of their files.
 """
 
 from __future__ import annotations
@@ -124,8 +125,9 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one zone table with its declared schema (column pruning and filters reach the scan)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one zone table, with its declared schema if it has one (column pruning and filters reach the scan)."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 class Tables:

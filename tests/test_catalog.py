@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from conformer import queries as Q
 from conformer.operators.ordinals import ordinal_within
 from conformer.plans import catalog_sql as S
-from conformer.sources.catalog import bound_query
+from conformer.sources.catalog import CatalogQuery, bound_query
+from conformer.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.oracle import duckdb_for
 
@@ -48,6 +49,27 @@ def test_catalog_datasets_match_reference(spark, zone):
     assert got == expected
 
 
+@pytest.mark.parametrize("zone", ["sf0.001", "odd"])
+def test_dossier_matches_reference(spark, zone):
+    con, got = duckdb_for(data_dir() / zone), {}
+    for r in Q.organisation_dossier(spark, str(data_dir() / zone)).collect():
+        got.setdefault(r.dataset, Counter())[r.party_key, r.ordinal, *json.loads(r.row_json).values()] += 1
+    text = lambda v: v.isoformat(timespec="microseconds") if isinstance(v, dt.datetime) else v.isoformat() if isinstance(v, dt.date) else v
+    for name, sql in S.DOSSIER.items():
+        assert got.get(name, Counter()) == Counter(tuple(map(text, r)) for r in con.execute(sql).fetchall()), name
+
+
+def test_dossier_of_a_callers_catalog(spark):
+    """Any table of the folder can be named, declared or not; unregistered keys are left out."""
+    catalog = {"nations": CatalogQuery("SELECT n_nationkey + :shift AS party_key, n_name FROM {nation}")}
+    tables_dir = str(data_dir() / "sf0.001")
+    keys = {r.party_key for r in Tables(spark, tables_dir)["party"].collect()}
+    shift = min(keys)
+    got = Q.organisation_dossier(spark, tables_dir, catalog, {"shift": shift}).collect()
+    assert sorted(r.party_key for r in got) == sorted(keys & {shift + i for i in range(25)})
+    assert all(r.ordinal == 1 and list(json.loads(r.row_json)) == ["n_name"] for r in got)
+
+
 def test_marker_binding_leaves_literals_alone(spark):
     df = spark.createDataFrame([(1, "a?b"), (2, ":x")], "id int, s string")
     out = bound_query(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -305,12 +305,13 @@ def _business_rows(t: Tables, p: RefreshParams) -> DataFrame:
         gated(F.when(F.col("type_op") == F.lit(SET), F.col("target_code"))).alias("type_code"),
         F.col("liquidation_date"),
         employees_raw.alias("_employees_raw"),
+        F.greatest("entity_modified_on", gated(F.col("latest_modified_on"))).alias("_changed_on"),
     )
 
 
 def business_changes(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
     """Change rows of the live businesses selected by the run, one per registry key."""
-    return _business_rows(t, p).drop("_employees_raw")
+    return _business_rows(t, p).drop("_employees_raw", "_changed_on")
 
 
 def changed_businesses(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
@@ -332,7 +333,7 @@ def changed_businesses(t: Tables, p: RefreshParams = RefreshParams()) -> DataFra
 
 
 def business_rows(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
-    """Change rows of the selected businesses plus the raw employee text, for reuse by a run."""
+    """Change rows of the selected businesses plus the raw employee text and their latest change, for reuse."""
     return _business_rows(t, p)
 
 
@@ -436,30 +437,16 @@ def organisation_change_set(
     number, name and type code (NULL lowest).  Ties among the rest are broken by the remaining
     columns, so the pick never depends on input order.
     """
-    biz_rows = rows.drop("_employees_raw") if rows is not None else business_changes(t, p)
-    biz = biz_rows.select(
-        "party_key",
-        "source_system",
-        F.lit("business").alias("origin"),
-        *CHANGE_COLUMNS[3:],
-    )
-    prov = provider_changes(t, p).select(
-        "party_key",
-        "source_system",
-        F.lit("provider").alias("origin"),
-        F.lit(None).cast("string").alias("registration_number"),
-        "name",
-        F.lit(None).cast("string").alias("trading_name"),
-        F.lit(None).cast("string").alias("vat_op"),
-        F.lit(None).cast("string").alias("vat_number"),
-        F.lit(None).cast("string").alias("employees_op"),
-        F.lit(None).cast("int").alias("employees"),
-        F.lit(None).cast("string").alias("type_op"),
-        F.lit(None).cast("string").alias("type_code"),
-        F.lit(None).cast("timestamp_ntz").alias("liquidation_date"),
-    )
-    # Exact repeats need no separate distinct: the pick below keeps one whole row per key.
-    rows = biz.unionByName(prov)
+    biz = (rows if rows is not None else business_changes(t, p)).withColumn("origin", F.lit("business"))
+    prov = provider_changes(t, p).withColumn("origin", F.lit("provider"))
+    return _one_per_key(biz.select(*CHANGE_COLUMNS).unionByName(prov.drop("provider_id"), allowMissingColumns=True))
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """One of the change rows of each registry key, by the fixed preference.
+
+    Exact repeats need no separate distinct: the pick keeps one whole row per key.
+    """
     order = [
         F.col("origin") == F.lit("business"),
         "liquidation_date",
@@ -471,6 +458,25 @@ def organisation_change_set(
     return picked.select(*CHANGE_COLUMNS)
 
 
+def change_candidates(t: Tables, p: RefreshParams = RefreshParams()) -> DataFrame:
+    """Every change row that a run could select, whenever its record changed, with that time.
+
+    A run over these candidates takes the rows with ``changed_on`` at or after its last-run time, so
+    several runs need only one pass over the staging tables.
+    """
+    ever = replace(p, since=None)
+    biz = _business_rows(t, ever).withColumns({"origin": F.lit("business"), "changed_on": F.col("_changed_on")})
+    named = data_role_providers(t, ever).groupBy("provider_id", "description").agg(F.max("modified_on").alias("changed_on"))
+    prov = surrogate_key_lookup(named, t["party"], "provider_id", p.allowed_systems).select(
+        "party_key",
+        F.lit(p.output_system).cast("int").alias("source_system"),
+        F.lit("provider").alias("origin"),
+        F.col("description").alias("name"),
+        "changed_on",
+    )
+    return biz.select(*CHANGE_COLUMNS, "changed_on").unionByName(prov, allowMissingColumns=True)
+
+
 def apply_changes(
     target: DataFrame, changes: DataFrame, p: RefreshParams = RefreshParams(), carry: bool = False
 ) -> DataFrame:
@@ -502,10 +508,14 @@ def refreshed_organisation(
     p: RefreshParams = RefreshParams(),
     target: DataFrame | None = None,
     rows: DataFrame | None = None,
+    changes: DataFrame | None = None,
 ) -> DataFrame:
-    """The new organisation snapshot as a lazy plan, with the ``_matched`` marker."""
+    """The new organisation snapshot as a lazy plan, with the ``_matched`` marker.
+
+    ``rows`` may hold this run's ``business_rows`` already computed, ``changes`` its whole change set.
+    """
     target = target if target is not None else t["organisation"]
-    return apply_changes(target, organisation_change_set(t, p, rows), p)
+    return apply_changes(target, changes if changes is not None else organisation_change_set(t, p, rows), p)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -685,7 +695,7 @@ def catch_up_versions(
     """Replay missed runs in order and return (run mark, snapshot path) of every run.
 
     Run i uses mark i-1 as its last-run time and mark i as now, on the snapshot committed by
-    the run before.  Each run commits its own version, so a stopped replay resumes after the
+    the run before.  The staging tables are read once, into candidates that every run filters.  Each run commits its own version, so a stopped replay resumes after the
     last completed run.  Only a replay of the same table files, marks, task and rules is resumed,
     and only while it is unfinished; a finished one is never returned in place of a new replay.
     """
@@ -694,14 +704,17 @@ def catch_up_versions(
     snapshots = VersionedTable(spark, f"{root}/organisation")
     runs = [RefreshParams(since=a, run_ts=b, task=task) for a, b in zip(marks, marks[1:])]
     chain = hashlib.sha256(repr((input_state(t), runs)).encode()).hexdigest()[:16]
-    finished = sum(c.version.startswith(f"{chain}-") and c.version.endswith(f"-run{len(runs)}") for c in snapshots.commits())
-    current = t["organisation"]
+    finished = snapshots.labels().where(F.col("version").startswith(f"{chain}-") & F.col("version").endswith(f"-run{len(runs)}")).count()
+    current, candidates = t["organisation"], None
     out = []
     for i, p in enumerate(runs, 1):
         label = f"{chain}-replay{finished + 1}-run{i}"
         done = snapshots.find(label)
         if done is None:
-            snapshot = refreshed_organisation(t, p, current).drop("_matched")
+            if candidates is None:
+                candidates = stored(change_candidates(t, p), "candidates")
+            changes = _one_per_key(candidates.where(_changed("changed_on", p)))
+            snapshot = refreshed_organisation(t, p, current, None, changes).drop("_matched")
             done = snapshots.write(snapshot, label, mark=p.run_ts)
         current = spark.read.parquet(done.path)
         out.append((p.run_ts, done.path))

@@ -74,25 +74,36 @@ class VersionedTable:
     def log_path(self) -> str:
         return f"{self.root}/_log"
 
-    def commits(self) -> list[Commit]:
-        """All commit records, oldest first.  The log holds one small row per version."""
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-            rows = log.orderBy("seq", "committed_at").collect()
+            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        return [Commit(r.version, r.seq, r.path, r.mark, r.note) for r in rows]
+            return None
+
+    def labels(self) -> DataFrame:
+        """The version label of every commit."""
+        log = self._log()
+        return self.spark.createDataFrame([], "version string") if log is None else log.select("version")
 
-    def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+    def commits(self) -> list[Commit]:
+        """All commit records, oldest first, for a look at the whole history."""
+        log = self._log()
+        return [] if log is None else [Commit(*r[:5]) for r in log.orderBy("seq", "committed_at").collect()]
 
     def find(self, version: str) -> Commit | None:
         """The last commit of a given version label, if any."""
-        hits = [c for c in self.commits() if c.version == version]
-        return hits[-1] if hits else None
+        return self.latest(version)
+
+    def latest(self, version: str | None = None) -> Commit | None:
+        """The last commit, of a given version label if there is one; only this record is fetched."""
+        log = self._log()
+        if log is None:
+            return None
+        wanted = log if version is None else log.where(F.col("version") == version)
+        rows = wanted.orderBy(F.desc("seq"), F.desc("committed_at")).limit(1).collect()
+        return Commit(*rows[0][:5]) if rows else None
 
     def read(self, commit: Commit | None = None) -> DataFrame | None:
         commit = commit or self.latest()

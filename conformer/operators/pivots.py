@@ -81,6 +81,24 @@ def tristate_pivot(
     return grouped.select(*out)
 
 
+def attribute_versions(
+    df: DataFrame, key: str, specs: Sequence[AttributeSpec], date_col: str, type_col: str = "attr_type", flag: str = "deleted"
+) -> DataFrame:
+    """(key, type, date, value) of every date on which an attribute type has a live row.
+
+    The value follows ``tristate_pivot`` over all rows of that key, type and date; NULL if cleared.
+    """
+    live = F.col(flag) == F.lit(False)
+    value = F.coalesce(*[F.when(F.col(type_col) == F.lit(s.attr_type), blank_to_null(s.value_col)) for s in specs])
+    days = df.where(F.col(type_col).isin([s.attr_type for s in specs])).groupBy(key, type_col, date_col).agg(
+        F.max(live).alias("_live"),
+        F.max((F.col(flag) == F.lit(True)) | (live & value.isNull())).alias("_cleared"),
+        F.max(F.when(live, value)).alias("_value"),
+    )
+    kept = F.when(~F.coalesce("_cleared", F.lit(False)), F.col("_value"))
+    return days.where("_live").select(key, type_col, date_col, kept.alias("value"))
+
+
 def latest_tristate_pivot(
     df: DataFrame,
     key: str,

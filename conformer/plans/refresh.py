@@ -180,7 +180,7 @@ def name_pivot(t: Tables) -> DataFrame:
     )
 
 
-def _type_crosswalk(t: Tables, p: RefreshParams) -> DataFrame:
+def type_crosswalk(t: Tables, p: RefreshParams) -> DataFrame:
     """Organisation type crosswalk of one source system, reduced to one row per source code."""
     xref = t["code_xref"].where(
         (F.col("domain") == F.lit(TYPE_CODE_DOMAIN))
@@ -200,7 +200,7 @@ def type_code_translation(t: Tables, p: RefreshParams = RefreshParams(), pivot:
     )
     # The crosswalk is a fixed list of codes (tens of rows at any data size), so it is broadcast
     # and the per-entity side is never shuffled for this lookup.
-    joined = codes.join(F.broadcast(_type_crosswalk(t, p)), on="source_code", how="left")
+    joined = codes.join(F.broadcast(type_crosswalk(t, p)), on="source_code", how="left")
     return joined.select(
         "entity_id",
         "source_code",

@@ -378,3 +378,46 @@ WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.party_key = b.party_key AND a.source_s
 WHERE NOT EXISTS (SELECT 1 FROM b WHERE a.party_key = b.party_key AND a.source_system = b.source_system)""",
     ]
 )
+
+_VALUE = """nullif(trim(CASE attr_type WHEN 'CM-EPMTY' THEN coded_value WHEN 'CM-SIC' THEN fk_value ELSE free_value END), '')"""
+
+
+def _value_on(attr_type: str) -> str:
+    return (
+        f"(SELECT arg_max(struct_pack(v := v.value), v.effective_date) FROM versions v WHERE v.attr_type = '{attr_type}' "
+        "AND v.entity_id = d.entity_id AND v.effective_date <= d.effective_date).v"
+    )
+
+
+BUSINESS_HISTORY = f"""
+WITH versions AS (
+  SELECT entity_id, attr_type, effective_date,
+         CASE WHEN count(*) FILTER (WHERE deleted OR (deleted = false AND {_VALUE} IS NULL)) = 0
+              THEN max({_VALUE}) FILTER (WHERE deleted = false) END AS value
+  FROM entity_attribute
+  WHERE attr_type IN ('CM-VATRN', 'CM-NOEMP', 'CM-EPMTY', 'CM-SIC')
+  GROUP BY ALL HAVING count(*) FILTER (WHERE deleted = false) > 0
+),
+dated AS (
+  SELECT entity_id, effective_date, {_value_on('CM-VATRN')} AS vat_number, {_value_on('CM-NOEMP')} AS staff,
+         {_value_on('CM-EPMTY')} AS kind, {_value_on('CM-SIC')} AS sic_code
+  FROM (SELECT DISTINCT entity_id, effective_date FROM versions) d
+),
+typed AS (
+  SELECT entity_id, effective_date, vat_number,
+         CASE WHEN regexp_full_match(staff, '[+-]?[0-9]+') THEN TRY_CAST(staff AS INTEGER) END AS employees,
+         (SELECT max(target_code) FROM code_xref x WHERE x.domain = 'OrganisationTypeCode'
+            AND x.source_system_name = 'STAGING' AND x.source_code = kind) AS type_code, sic_code
+  FROM dated
+),
+compared AS (
+  SELECT *, lag(row(vat_number, employees, type_code, sic_code)) OVER w AS before, row_number() OVER w AS n
+  FROM typed WINDOW w AS (PARTITION BY entity_id ORDER BY effective_date)
+),
+spans AS (
+  SELECT *, lead(effective_date) OVER (PARTITION BY entity_id ORDER BY effective_date) AS valid_to
+  FROM compared WHERE n = 1 OR row(vat_number, employees, type_code, sic_code) IS DISTINCT FROM before
+)
+SELECT k.party_key, s.entity_id, s.effective_date AS valid_from, s.valid_to, s.vat_number, s.employees, s.type_code, s.sic_code
+FROM spans s JOIN ({BUSINESS_PARTY_KEYS}) k USING (entity_id)
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from conformer.plans import catalog as _catalog
 from conformer.plans import export as _export
+from conformer.plans import history as _history
 from conformer.plans import quality as _quality
 from conformer.plans import refresh as _refresh
 from conformer.plans import registration as _registration
@@ -50,6 +51,11 @@ def organisation_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime
     return _registration.organisation_load(spark, tables_dir, run_ts, task, state_dir)
 
 
+def business_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated values of every business's VAT number, employee count, type and SIC code."""
+    return _history.business_history(Tables(spark, tables_dir))
+
+
 def refresh_catch_up(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                      marks: tuple[dt.datetime, ...] = _refresh.CATCH_UP_MARKS, task: str = DEFAULT_TASK) -> DataFrame:
     """Final snapshot after replaying missed runs, by default monthly from July 2024 to January 2025."""

@@ -28,6 +28,7 @@ CASES = {
     "changed_businesses": (Q.changed_businesses, S.CHANGED_BUSINESSES),
     "organisation_change_set": (Q.organisation_change_set, S.ORGANISATION_CHANGE_SET),
     "organisation_refresh": (Q.organisation_refresh, S.ORGANISATION_REFRESH),
+    "business_history": (Q.business_history, S.BUSINESS_HISTORY),
     "refresh_catch_up": (Q.refresh_catch_up, S.REFRESH_CATCH_UP),
     "snapshot_diff": (Q.snapshot_diff, S.SNAPSHOT_DIFF),
     "provider_description_conflicts": (Q.provider_description_conflicts, S.PROVIDER_DESCRIPTION_CONFLICTS),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
 from conformer.plans import reports as R
 from conformer.plans import timeline as L
+from conformer.plans.export import as_json
 from conformer.sources.tables import SCHEMAS, Tables
 
 MAPPING, OTHER, CHANGE, COMMENT = 10, 11, 20, 21
@@ -77,6 +79,33 @@ def test_state_is_the_latest_timed_change(zone):
     assert rows(R.workflow_state(zone)) == {(1, 6, "Open")}
 
 
+def test_bundle_holds_parameters_and_sorted_datasets(zone):
+    fixed = {"SUBREPORT_DIR": "/sub/", "LICENSEDTO": "me", "FOOTER": "end"}
+
+    def parameters(map_id, first=None, second=None, **state):
+        header = {f"USER_DEFINED_FIELD{i}": v for i, v in enumerate((first, second, None, None, None), 1)}
+        return fixed | {"MAPID": str(map_id)} | header | state
+
+    changes = [to("Open"), to("Open"), to("Lost"), to("Done"), "not json", to("Open"), to("Late"), to("Comment")]
+    times = [at(1), at(1, 6), at(3), at(3), at(3, 12), at(5), None, at(9)]
+    kinds = [CHANGE] * 7 + [COMMENT]
+    found = {r.map_id: r for r in R.report_bundle(zone, R.ReportParams("/sub/", "me", "end")).collect()}
+    assert {i: (r.parameters, list(map(tuple, r.history)), list(map(tuple, r.workflow))) for i, r in found.items()} == {
+        1: (parameters(1, "b", "x", WORKFLOW_STATE="Open"), list(zip(range(1, 9), kinds, changes, times)), [(7, 1, 5)]),
+        2: (parameters(2), [], [(7, 1, 5)]),
+        3: (parameters(3), [(9, CHANGE, "{}", at(2))], [(7, 9, 5)]),
+        4: (parameters(4), [], []),
+    }
+
+
+def test_documents_are_whole_json_whatever_datasets_have_rows():
+    document = lambda *rows: json.loads("".join(as_json(5, '{"A":null}', iter(rows))))
+    empty = {"map_id": 5, "parameters": {"A": None}, "history": [], "workflow": []}
+    assert document() == empty
+    assert document((2, "1"), (2, "2")) == empty | {"workflow": [1, 2]}
+    assert document((1, "1"), (1, "2"), (2, "3")) == empty | {"history": [1, 2], "workflow": [3]}
+
+
 def test_gaps_name_the_first_reason(zone):
     assert rows(R.mapping_state_gaps(zone)) == {(2, "no_status_change"), (3, "undefined_workflow"), (4, "no_status")}
 

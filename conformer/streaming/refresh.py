@@ -5,12 +5,13 @@ registry and the crosswalk are static.  One streaming query reads all six, as on
 tagged with their table, so progress is checkpointed once and every micro-batch is handled as a
 whole by ``foreachBatch``:
 
-1. the batch's rows are landed: appended to the landed staging tables as files of their own,
-   committed in a log under the batch id (a replayed batch reuses what it committed);
+1. the batch's rows are appended to the landed staging tables, in hash buckets of their ids;
 2. the natural ids the batch touches (entity ids, and provider ids of reference-data rows) are
    collected as a DataFrame, never on the driver;
-3. the change set is recomputed from the landed tables for those ids only, and the state rows
-   of their registry keys are replaced (a key whose change row disappeared is removed).
+3. the change set is recomputed for those ids only, from the buckets that hold them, and appended
+   to the change rows, where the newest batch of a registry key counts (a key whose change row
+   disappeared gets an empty entry);
+4. one log record commits all of it.
 
 A change row depends only on the staging rows of its own natural id, so the state after the
 last batch equals the batch change set over all rows, whatever the order of arrival; late rows
@@ -19,19 +20,18 @@ simply join the landed tables and take part in the next recomputation.
 
 from __future__ import annotations
 
-import json
-import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from conformer.functions.values import split_packed_key
+from conformer.operators.versions import greatest_per_key
 from conformer.plans.refresh import RefreshParams, organisation_change_set
 from conformer.sources.tables import SCHEMAS, Tables, table_path
-from conformer.sources.versioned import VersionedTable, job_root
-from conformer.streaming.state import KeyedState, stream_table
+from conformer.sources.versioned import job_root
+from conformer.streaming.state import Batch, BatchStore, bucket_of, stream_table
 
 STREAMED_TABLES = (
     "entity",
@@ -85,132 +85,83 @@ def _unwrap(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col("_table") == F.lit(name)).select(*SCHEMAS[name].fieldNames())
 
 
-# Landed rows are spread over this many hash buckets of their natural id, so a micro-batch reads
-# only the buckets its ids fall in.
-LANDED_BUCKETS = 64
+CASE_LINKS = T.StructType([T.StructField("entity_id", T.StringType()), T.StructField("case_id", T.LongType())])
+TOUCHED = T.StructType([T.StructField("natural_id", T.StringType())])
+CHANGES = T.StructType([*STATE_SCHEMA.fields, T.StructField("_present", T.BooleanType())])
 
 
-def _bucket_of(c) -> "F.Column":
-    return F.pmod(F.xxhash64(c), F.lit(LANDED_BUCKETS)).cast("int")
+def _provider_id() -> Column:
+    return split_packed_key("field_code", "|")[1]
 
 
-def _natural_id(name: str):
-    if name == "ref_data":
-        return split_packed_key("field_code", "|")[1]
-    return F.col("entity_id")
+def _buckets(ids: DataFrame, name: str) -> list[int]:
+    """The buckets of these ids: at most ``BUCKETS`` small integers."""
+    return [r.b for r in ids.select(bucket_of(F.col(name)).alias("b")).distinct().collect()]
 
 
-class LandedTables:
-    """Append-only staging tables built from stream batches, with a commit log per batch.
+def land(batch: Batch, rows: DataFrame) -> None:
+    """Append a batch's rows to the landed tables.
 
-    Each table is one folder partitioned by ``_bucket`` (hash of the row's natural id) and
-    ``_batch`` (a tag unique to one landing attempt).  Readers keep only batch tags recorded in
-    the commit log, so files of an attempt that stopped before its commit are never read, and a
-    replayed batch lands under a fresh tag.
+    Case rows lie in the buckets of their cases, as a case's rows may name several entities; the
+    cases of an entity are listed in a table of their own.
     """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = VersionedTable(spark, f"{self.root}/_batches")
-
-    def _tags(self) -> list[str]:
-        return [json.loads(c.note)["tag"] for c in self.log.commits() if c.note]
-
-    def land(self, batch_id: int, batch: DataFrame) -> None:
-        label = f"batch-{batch_id:012d}"
-        if self.log.find(label) is not None:
-            return
-        tag = f"{label}-{uuid.uuid4().hex[:12]}"
-        for name in STREAMED_TABLES:
-            rows = _unwrap(batch, name)
-            rows.select(
-                "*", _bucket_of(_natural_id(name)).alias("_bucket"), F.lit(tag).alias("_batch")
-            ).write.mode("append").partitionBy("_bucket", "_batch").parquet(f"{self.root}/{name}")
-        marker = self.spark.createDataFrame([], "x int")
-        self.log.write(marker, label, note=json.dumps({"tag": tag}))
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-    def table(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        """Committed landed rows of a table, optionally only those in the given buckets."""
-        tags = self._tags()
-        path = f"{self.root}/{name}"
-        if not tags or not self._exists(path):
-            return self.spark.createDataFrame([], SCHEMAS[name])
-        schema = T.StructType(
-            SCHEMAS[name].fields
-            + [T.StructField("_bucket", T.IntegerType()), T.StructField("_batch", T.StringType())]
-        )
-        df = self.spark.read.schema(schema).parquet(path).where(F.col("_batch").isin(tags))
-        if buckets is not None:
-            df = df.where(F.col("_bucket").isin(buckets))
-        return df.select(*SCHEMAS[name].fieldNames())
+    keys = {"ref_data": _provider_id(), "case_attribute": F.col("case_id")}
+    for name in STREAMED_TABLES:
+        batch.append(name, _unwrap(rows, name), keys.get(name, F.col("entity_id")))
+    links = _unwrap(rows, "case_attribute").select("entity_id", "case_id").distinct()
+    batch.append("case_links", links, F.col("entity_id"))
 
 
-def touched_ids(batch: DataFrame, landed: "LandedTables") -> DataFrame:
+def touched_ids(batch: Batch, rows: DataFrame) -> DataFrame:
     """Natural ids whose change rows a batch can alter.
 
     Entity ids of the batch's rows, provider ids of its reference-data rows, and the entity ids
-    of every landed row of a case the batch adds to: a case's rows may name several entities,
-    and each of them reads the case's latest rows.
+    of every landed row of a case the batch adds to: each of them reads the case's latest rows.
     """
-    entity_ids = batch.where(F.col("_table") != F.lit("ref_data")).select(F.col("entity_id").alias("natural_id"))
-    _, provider_id = split_packed_key("field_code", "|")
-    providers = batch.where(F.col("_table") == F.lit("ref_data")).select(provider_id.alias("natural_id"))
-    cases = batch.where(F.col("_table") == F.lit("case_attribute")).select("case_id").distinct()
-    case_entities = (
-        landed.table("case_attribute")
-        .join(cases, "case_id", "left_semi")
-        .select(F.col("entity_id").alias("natural_id"))
-    )
-    ids = entity_ids.unionByName(providers).unionByName(case_entities)
+    reference = F.col("_table") == F.lit("ref_data")
+    ids = rows.select(F.when(reference, _provider_id()).otherwise(F.col("entity_id")).alias("natural_id"))
+    cases = _unwrap(rows, "case_attribute").select("case_id").distinct()
+    landed = batch.rows("case_attribute", SCHEMAS["case_attribute"], _buckets(cases, "case_id"))
+    ids = ids.unionByName(landed.join(cases, "case_id", "left_semi").select(F.col("entity_id").alias("natural_id")))
     return ids.where(F.col("natural_id").isNotNull()).distinct()
 
 
-def change_set_for(t: Tables, landed: LandedTables, ids: DataFrame, p: RefreshParams) -> tuple[DataFrame, DataFrame]:
-    """(change rows, registry keys to replace) for the keys of the given natural ids.
+def change_set_for(t: Tables, batch: Batch, ids: DataFrame, p: RefreshParams) -> DataFrame:
+    """The change rows of the registry keys of these natural ids; ``_present`` is false for keys without one.
 
     A registry key may be shared by several natural ids, so the touched keys are widened to
     all of their natural ids before the change rows are recomputed from the landed tables.
     """
     registry = t["party"].where(F.col("source_system").isin(list(p.allowed_systems)))
-    keys = (
-        registry.join(ids, F.col("party_id") == ids["natural_id"], "left_semi")
-        .select("party_key")
-        .distinct()
-    )
+    keys = registry.join(ids, F.col("party_id") == ids["natural_id"], "left_semi").select("party_key").distinct()
     all_ids = (
         registry.join(keys, "party_key", "left_semi")
         .select(F.col("party_id").alias("natural_id"))
         .unionByName(ids.select("natural_id"))
         .distinct()
     )
-    # At most LANDED_BUCKETS small integers: the buckets whose landed rows can matter.
-    buckets = [r.b for r in all_ids.select(_bucket_of(F.col("natural_id")).alias("b")).distinct().collect()]
+    buckets = _buckets(all_ids, "natural_id")
+    links = batch.rows("case_links", CASE_LINKS, buckets)
+    cases = links.join(all_ids, links["entity_id"] == all_ids["natural_id"], "left_semi").select("case_id").distinct()
     frames = {}
     for name in STREAMED_TABLES:
-        # Case rows are found through their case ids, which may name other entities.
-        df = landed.table(name, None if name == "case_attribute" else buckets)
-        if name == "ref_data":
-            _, provider_id = split_packed_key("field_code", "|")
-            df = df.join(all_ids, provider_id == all_ids["natural_id"], "left_semi")
-        elif name == "case_attribute":
-            # Every row of a case the ids take part in, whichever entity the row names.
-            cases = (
-                df.join(all_ids, df["entity_id"] == all_ids["natural_id"], "left_semi")
-                .select("case_id")
-                .distinct()
-            )
-            df = df.join(cases, "case_id", "left_semi")
+        if name == "case_attribute":
+            df = batch.rows(name, SCHEMAS[name], _buckets(cases, "case_id"))
+            frames[name] = df.join(cases, "case_id", "left_semi").select(*df.columns)
         else:
-            df = df.join(all_ids, df["entity_id"] == all_ids["natural_id"], "left_semi")
-        frames[name] = df
-    changes = organisation_change_set(t.with_tables(**frames), p).join(keys, "party_key", "left_semi")
-    return changes, keys
+            df = batch.rows(name, SCHEMAS[name], buckets)
+            natural_id = _provider_id() if name == "ref_data" else df["entity_id"]
+            frames[name] = df.join(all_ids, natural_id == all_ids["natural_id"], "left_semi")
+    changes = organisation_change_set(t.with_tables(**frames), p).withColumn("_present", F.lit(True))
+    return keys.join(changes, "party_key", "left").select(
+        *STATE_SCHEMA.fieldNames(), F.coalesce("_present", F.lit(False)).alias("_present")
+    )
+
+
+def current_changes(store: BatchStore) -> DataFrame:
+    """The change set after the last committed batch: each registry key's newest row."""
+    newest = greatest_per_key(store.rows("changes", CHANGES), ["party_key"], ["_batch_id"])
+    return newest.where("_present").select(*STATE_SCHEMA.fieldNames())
 
 
 def run_organisation_refresh_stream(
@@ -238,16 +189,18 @@ def run_organisation_refresh_stream(
         for name in STREAMED_TABLES
     ]
     rows = reduce(lambda a, b: a.unionByName(b), streams)
-    landed = LandedTables(spark, f"{root}/landed")
-    state = KeyedState(spark, f"{root}/state", ["party_key"], STATE_SCHEMA)
+    store = BatchStore(spark, f"{root}/tables")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if state.committed(batch_id):
+    def process(arrived: DataFrame, batch_id: int) -> None:
+        if store.committed(batch_id):
             return
-        landed.land(batch_id, batch)
-        ids = spark.read.parquet(*_written_ids(spark, root, batch_id, touched_ids(batch, landed)))
-        changes, keys = change_set_for(t, landed, ids, p)
-        state.upsert(batch_id, changes, touched=keys)
+        batch = store.begin(batch_id)
+        land(batch, arrived)
+        # Written once, so that later steps read a fixed set instead of the batch.
+        batch.append("touched", touched_ids(batch, arrived))
+        ids = store.rows("touched", TOUCHED, own=batch.tag).where(F.col("_batch_id") == batch_id).select("natural_id")
+        batch.append("changes", change_set_for(t, batch, ids, p))
+        batch.commit()
 
     query = (
         rows.writeStream.option("checkpointLocation", f"{root}/checkpoint")
@@ -256,11 +209,4 @@ def run_organisation_refresh_stream(
         .start()
     )
     query.awaitTermination()
-    return state.current()
-
-
-def _written_ids(spark: SparkSession, root: str, batch_id: int, ids: DataFrame) -> list[str]:
-    """Write a batch's touched ids once, so later steps read a fixed set instead of the batch."""
-    path = f"{root}/touched/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-    ids.write.mode("errorifexists").parquet(path)
-    return [path]
+    return current_changes(store)

@@ -1,19 +1,34 @@
-"""A keyed state table that streaming jobs upsert into, one committed version per micro-batch.
+"""What streaming jobs keep between micro-batches: rows appended per batch, visible once it is committed.
 
-Each micro-batch writes the new full state (old rows whose keys the batch does not touch, plus
-the batch's rows) as a new version of a ``VersionedTable``, tagged with the batch id.  A batch
-that was already committed is skipped when Spark replays it after a restart, so a replay never
-applies a batch twice, and a batch that stopped half way left no visible version.
+A micro-batch writes its rows under a tag of its own and commits all it wrote with one log record.
+Rows of an attempt that stopped before its commit are never read, and a batch that Spark replays after
+its commit is skipped, so nothing is lost or applied twice.  A batch never rewrites rows of earlier ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conformer.sources.tables import SCHEMAS
-from conformer.sources.versioned import VersionedTable
+
+#: Folders per table; a micro-batch reads only those that its ids fall in.
+BUCKETS = 64
+LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("tag", T.StringType())])
+#: Where a stored row lies and which batch wrote it.
+PLACE = T.StructType(
+    [
+        T.StructField("_batch_id", T.LongType()),
+        T.StructField("_bucket", T.IntegerType()),
+        T.StructField("_tag", T.StringType()),
+    ]
+)
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,30 +49,70 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
-class KeyedState:
-    """Upserts of rows by key into a versioned table with a fixed schema."""
+def bucket_of(column: Column) -> Column:
+    """The hash bucket of an id; rows are spread over ``BUCKETS`` folders by it."""
+    return F.pmod(F.xxhash64(column), F.lit(BUCKETS)).cast("int")
+
+
+class BatchStore:
+    """Tables that micro-batches append to, under one commit log."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
-        self.keys = list(keys)
-        self.schema = schema
+        self.root = root.rstrip("/")
 
-    def current(self) -> DataFrame:
-        df = self.table.read()
-        return df if df is not None else self.spark.createDataFrame([], self.schema)
+    def _log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_batches")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def committed(self, batch_id: int) -> bool:
-        return self.table.find(f"batch-{batch_id:012d}") is not None
+        return not self._log().where(F.col("batch_id") == batch_id).isEmpty()
 
-    def upsert(self, batch_id: int, rows: DataFrame, touched: DataFrame | None = None) -> None:
-        """Replace the rows of the touched keys (default: the keys of ``rows``) by ``rows``.
+    def begin(self, batch_id: int) -> Batch:
+        return Batch(self, batch_id, f"{batch_id:012d}-{uuid.uuid4().hex[:12]}")
 
-        A touched key without a row in ``rows`` is removed from the state.
+    def rows(self, name: str, schema: T.StructType, buckets: Sequence[int] | None = None, own: str | None = None) -> DataFrame:
+        """Committed rows of a table with their ``_batch_id``, and those of the open batch tagged ``own``.
+
+        With ``buckets`` only the folders of these id buckets are read.
         """
-        if self.committed(batch_id):
-            return
-        touched = (touched if touched is not None else rows).select(*self.keys).distinct()
-        kept = self.current().join(touched, self.keys, "left_anti")
-        new = kept.unionByName(rows.select(*self.schema.fieldNames()))
-        self.table.write(new, f"batch-{batch_id:012d}", note=str(batch_id))
+        stored = T.StructType([*schema.fields, *PLACE.fields])
+        try:
+            df = self.spark.read.schema(stored).parquet(f"{self.root}/{name}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            df = self.spark.createDataFrame([], stored)
+        if buckets is not None:
+            df = df.where(F.col("_bucket").isin(list(buckets)))
+        tags = self._log().select(F.col("tag").alias("_tag"))
+        if own is not None:
+            tags = tags.unionByName(self.spark.range(1).select(F.lit(own).alias("_tag")))
+        return df.join(tags, "_tag", "left_semi").select(*schema.fieldNames(), "_batch_id")
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One attempt at a micro-batch: it sees its own rows, everyone else only after the commit."""
+
+    store: BatchStore
+    batch_id: int
+    tag: str
+
+    def append(self, name: str, rows: DataFrame, key: Column | None = None) -> None:
+        """Write rows to a table, in the buckets of their ``key``; without one all lie in one folder."""
+        bucket = F.lit(0) if key is None else bucket_of(key)
+        place = (F.lit(self.batch_id).cast("long"), bucket, F.lit(self.tag))
+        placed = rows.select("*", *(c.alias(n) for c, n in zip(place, PLACE.names)))
+        placed.write.mode("append").partitionBy("_bucket", "_tag").parquet(f"{self.store.root}/{name}")
+
+    def rows(self, name: str, schema: T.StructType, buckets: Sequence[int] | None = None) -> DataFrame:
+        return self.store.rows(name, schema, buckets, self.tag).drop("_batch_id")
+
+    def commit(self) -> None:
+        record = self.store.spark.createDataFrame([(self.batch_id, self.tag)], LOG_SCHEMA)
+        record.coalesce(1).write.mode("append").json(f"{self.store.root}/_batches")

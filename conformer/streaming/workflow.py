@@ -3,12 +3,13 @@
 History rows arrive as a stream; the mapping and workflow tables and the crosswalk are static.
 A streaming aggregate keeps, per mapping, the greatest (has time, time, history id) of its
 qualifying status changes in Spark's checkpointed state store, so a late row with an earlier
-time never wins and a NULL time loses to any time.  In update mode each micro-batch emits only
-the mappings whose winner changed, and these are upserted into the state table.
+time never wins and a NULL time loses to any time.  Each micro-batch upserts only the mappings it
+touches there, and the current states are read from that store, so there is no second copy to keep.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from conformer.plans.reports import (
 )
 from conformer.sources.tables import Tables, table_path
 from conformer.sources.versioned import job_root
-from conformer.streaming.state import KeyedState, stream_table
+from conformer.streaming.state import stream_table
 
 STATE_SCHEMA = T.StructType(
     [
@@ -77,6 +78,18 @@ def workflow_state_updates(t: Tables, history: DataFrame) -> DataFrame:
     )
 
 
+def current_states(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The state of every mapping after the last finished batch, from the stream's own state store."""
+    try:
+        stored = spark.read.format("statestore").load(checkpoint)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return spark.createDataFrame([], STATE_SCHEMA)
+    best = stored.select("key.map_id", F.col("value.max").alias("best"))
+    return best.select("map_id", "best.history_id", "best.workflow_state")
+
+
 def run_workflow_state_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -95,18 +108,13 @@ def run_workflow_state_stream(
     history = stream_table(
         spark, history_path or table_path(tables_dir, "object_history"), "object_history", max_files_per_trigger
     )
-    state = KeyedState(spark, f"{root}/state", ["map_id"], STATE_SCHEMA)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        state.upsert(batch_id, batch)
-
     query = (
         workflow_state_updates(t, history)
         .writeStream.outputMode("update")
+        .format("noop")
         .option("checkpointLocation", f"{root}/checkpoint")
-        .foreachBatch(upsert)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return state.current()
+    return current_states(spark, f"{root}/checkpoint")

@@ -6,10 +6,12 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conformer import queries as Q
 from conformer.sources.tables import read_table
 from conformer.streaming.refresh import STREAMED_TABLES, run_organisation_refresh_stream
+from conformer.streaming.state import BatchStore, bucket_of
 from conformer.streaming.workflow import run_workflow_state_stream
 from tests.conftest import data_dir
 
@@ -63,3 +65,29 @@ def test_change_set_stream_equals_batch(spark, scratch_dir, zone):
     state = run_organisation_refresh_stream(spark, tables_dir, dirs, state_dir=state_dir, max_files_per_trigger=2)
     expected = sorted(Q.organisation_change_set(spark, tables_dir).collect())
     assert sorted(state.collect()) == expected
+
+
+def test_streams_without_any_file_yet(spark, scratch_dir):
+    tables_dir = str(data_dir() / "sf0.001")
+    dirs = {name: os.path.join(scratch_dir, name) for name in (*STREAMED_TABLES, "object_history")}
+    for path in dirs.values():
+        os.makedirs(path)
+    states = run_workflow_state_stream(spark, tables_dir, dirs["object_history"], os.path.join(scratch_dir, "w"))
+    assert states.collect() == []
+    changes = run_organisation_refresh_stream(spark, tables_dir, dirs, state_dir=os.path.join(scratch_dir, "r"))
+    assert changes.collect() == []
+
+
+def test_rows_of_a_batch_without_commit_are_not_read(spark, scratch_dir):
+    store, schema = BatchStore(spark, scratch_dir), T.StructType([T.StructField("id", T.StringType())])
+    rows = spark.createDataFrame([("a",), ("b",), (None,)], schema)
+    stopped = store.begin(0)
+    stopped.append("t", rows, F.col("id"))
+    assert stopped.rows("t", schema).count() == 3
+    assert store.rows("t", schema).count() == 0 and not store.committed(0)
+    again = store.begin(0)
+    again.append("t", rows, F.col("id"))
+    again.commit()
+    assert store.committed(0) and store.rows("t", schema).count() == 3
+    bucket = rows.where("id = 'a'").select(bucket_of(F.col("id"))).first()[0]
+    assert "a" in [r.id for r in store.rows("t", schema, [bucket]).collect()]

@@ -25,6 +25,7 @@ OBJECT_TYPE_DOMAIN = "ObjectType"
 HISTORY_TYPE_DOMAIN = "HistoryType"
 MAPPING_OBJECT = "MM_MAPPING"
 STATUS_CHANGE = "STATUSCHANGE"
+HEADER_EDIT = "EDIT"
 STAGE_DOMAIN = "WorkflowStage"
 WORKFLOW_DOMAIN = "Workflow"
 CUSTOM_FIELDS = ("custom1", "custom2", "custom3", "custom4", "custom5")

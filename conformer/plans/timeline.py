@@ -1,4 +1,5 @@
-"""How reports and their mappings change over time: held workflow states, and dataset sizes between exports.
+"""How reports and their mappings change over time: held workflow states, reports as they once stood, and dataset
+sizes between exports.
 
 A very active mapping has a large share of the history, so its rows are never ordered in one task.  They are
 ordered within each day, and one small row per mapping and day links the days.
@@ -6,9 +7,13 @@ ordered within each day, and one small row per mapping and day links the days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from conformer.functions.json_fields import holds_string_or_null, json_string_field
+from conformer.operators.lookups import code_lookup
 from conformer.operators.versions import greatest_per_key
 from conformer.plans import reports as R
 from conformer.sources.tables import Tables
@@ -68,6 +73,42 @@ def workflow_state_timeline(t: Tables) -> DataFrame:
     )
 
 
+def _values_before_edits(t: Tables, later: Column) -> DataFrame:
+    """(map_id, one column per header field): the value that the field's first later edit replaced.
+
+    A column holds a struct with ``old``, which may be NULL, or is NULL when the field was not edited later.
+    """
+    edit = code_lookup(t["code_xref"], R.HISTORY_TYPE_DOMAIN, R.HEADER_EDIT).cast("int")
+    edits = R.history_dataset(t).where(later & (F.col("history_type_id") == edit) & holds_string_or_null("description", "old"))
+    edits = edits.select(
+        "map_id",
+        json_string_field("description", "field").alias("field"),
+        F.struct("changed_at", "history_id", json_string_field("description", "old").alias("old")).alias("edit"),
+    )
+    firsts = (F.min(F.when(F.col("field") == c, F.col("edit"))).alias(h.upper()) for c, h in zip(R.CUSTOM_FIELDS, R.HEADER_FIELDS))
+    return edits.where(F.col("field").isin(list(R.CUSTOM_FIELDS))).groupBy("map_id").agg(*firsts)
+
+
+def report_as_of(t: Tables, as_of: dt.datetime, p: R.ReportParams = R.ReportParams()) -> DataFrame:
+    """Every mapping's parameters and history as they stood at ``as_of``.
+
+    History rows after that moment are left out, the workflow state follows from the rest, and header fields
+    get the value they had before their first later edit.  Rows without a time count as earlier.  Workflow
+    positions have no history, so today's apply.
+    """
+    later = F.coalesce(F.col("changed_at") > F.lit(as_of).cast("timestamp_ntz"), F.lit(False))
+    then = t.with_tables(object_history=t["object_history"].where(~later))
+    names = [h.upper() for h in R.HEADER_FIELDS]
+    bundle = R.report_bundle(then, p).join(_values_before_edits(t, later), "map_id", "left")
+
+    def restored(name: Column, value: Column) -> Column:
+        for field in names:
+            value = F.when((name == field) & F.col(field).isNotNull(), F.col(field)["old"]).otherwise(value)
+        return value
+
+    return bundle.select("map_id", F.transform_values("parameters", restored).alias("parameters"), "history")
+
+
 def report_dataset_drift(t: Tables) -> DataFrame:
     """Rows of every mapping's report datasets now and at the last export that succeeded, and how they changed."""
     sizes = R.bundle_sizes(t).select("map_id", F.explode(F.create_map(

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the outputs of ``timeline.py``."""
 
-from conformer.plans.reports_sql import BUNDLE_SIZES, STATUS_CHANGE_HISTORY
+from conformer.plans.reports_sql import BUNDLE_SIZES, MAPPING_TYPE, REPORT_BUNDLE, STATUS_CHANGE_HISTORY, json_string
 
 WORKFLOW_STATE_TIMELINE = f"""
 WITH changes AS (
@@ -36,3 +36,32 @@ SELECT map_id, dataset, previous_rows, current_rows, current_rows - previous_row
             ELSE 'same' END AS status
 FROM now FULL JOIN before USING (map_id, dataset)
 """
+
+_AS_OF = "TIMESTAMP '2024-07-01 00:00:00'"
+_EARLIER = f"(SELECT * FROM object_history WHERE changed_at IS NULL OR changed_at <= {_AS_OF})"
+
+# Later edits are undone by looking up, for each header field, what its first later edit replaced.
+REPORT_AS_OF = f"""
+WITH edits AS (
+  SELECT object_id AS map_id, {json_string('description', 'field')} AS field,
+         {json_string('description', 'old')} AS old, changed_at, history_id
+  FROM object_history
+  WHERE object_type_id = {MAPPING_TYPE} AND changed_at > {_AS_OF}
+    AND history_type_id = (SELECT CAST(target_code AS INTEGER) FROM code_xref
+                           WHERE domain = 'HistoryType' AND source_code = 'EDIT')
+    AND CASE WHEN json_valid(description) AND json_type(description) = 'OBJECT'
+             THEN json_type(description, '$.old') IN ('VARCHAR', 'NULL') END
+), firsts AS (
+  SELECT map_id, 'USER_DEFINED_FIELD' || right(field, 1) AS name, old
+  FROM edits WHERE field IN ('custom1', 'custom2', 'custom3', 'custom4', 'custom5')
+  QUALIFY row_number() OVER (PARTITION BY map_id, field ORDER BY changed_at, history_id) = 1
+), entries AS (
+  SELECT map_id, unnest(map_entries(parameters)) AS entry FROM ({REPORT_BUNDLE.replace('object_history', _EARLIER)}) b
+), restored AS (
+  SELECT e.map_id, map_from_entries(list({{'k': e.entry.key,
+           'v': CASE WHEN f.map_id IS NULL THEN e.entry.value ELSE f.old END}})) AS parameters
+  FROM entries e LEFT JOIN firsts f ON f.map_id = e.map_id AND f.name = e.entry.key GROUP BY e.map_id
+)
+SELECT b.map_id, r.parameters, b.history
+FROM ({REPORT_BUNDLE.replace('object_history', _EARLIER)}) b JOIN restored r ON r.map_id = b.map_id
+"""

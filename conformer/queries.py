@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from conformer.plans import catalog as _catalog
+from conformer.plans import duplicates as _duplicates
 from conformer.plans import export as _export
 from conformer.plans import history as _history
 from conformer.plans import quality as _quality
@@ -208,6 +209,11 @@ def unregistered_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _quality.unregistered_businesses(Tables(spark, tables_dir))
 
 
+def duplicate_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of live businesses that share a registration, VAT or DUNS number, directly or through others."""
+    return _duplicates.duplicate_businesses(Tables(spark, tables_dir))
+
+
 def unresolved_providers(spark: SparkSession, tables_dir: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
     """Changed providers without a registry key in an allowed system."""
     return _quality.unresolved_providers(Tables(spark, tables_dir), _p(since))
@@ -367,6 +373,11 @@ def workflow_state_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _timeline.workflow_state_timeline(_r(spark, tables_dir))
 
 
+def report_as_of(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Every mapping's report as it stood at a past moment, later header edits undone."""
+    return _timeline.report_as_of(_r(spark, tables_dir), as_of)
+
+
 def report_dataset_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dataset sizes of the current reports against the previous export."""
     return _timeline.report_dataset_drift(_r(spark, tables_dir))

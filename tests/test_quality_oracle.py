@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conformer import queries as Q
+from conformer.plans import duplicates_sql as DS
 from conformer.plans import quality_sql as S
 from conformer.plans import refresh_sql as RS
 from tests.conftest import data_dir
@@ -23,6 +24,7 @@ CASES = {
     "organisations_deleted_at_source": (Q.organisations_deleted_at_source, S.ORGANISATIONS_DELETED_AT_SOURCE),
     "crosswalk_conflicts": (Q.crosswalk_conflicts, S.CROSSWALK_CONFLICTS),
     "unregistered_businesses": (Q.unregistered_businesses, S.UNREGISTERED_BUSINESSES),
+    "duplicate_businesses": (Q.duplicate_businesses, DS.DUPLICATE_BUSINESSES),
     "unresolved_providers": (Q.unresolved_providers, S.UNRESOLVED_PROVIDERS),
     "businesses_without_registration": (Q.businesses_without_registration, S.BUSINESSES_WITHOUT_REGISTRATION),
     "future_effective_attributes": (Q.future_effective_attributes, S.FUTURE_EFFECTIVE_ATTRIBUTES),

@@ -124,6 +124,37 @@ def test_timeline_joins_equal_neighbours_across_days(zone):
     }
 
 
+def test_report_as_of_undoes_later_edits(zone):
+    edit = 30
+
+    def was(field: str, old: str) -> str:
+        return f'{{"field": "{field}", "old": {old}}}'
+
+    edits = [
+        (20, was("custom1", '"first"'), at(6)),
+        (21, was("custom1", '"tied"'), at(6)),
+        (22, was("custom1", '"second"'), at(5)),
+        (23, was("custom2", "null"), at(6)),
+        (24, was("custom3", "7"), at(6)),
+        (25, '{"field": "custom3"}', at(6)),
+        (26, was("Custom3", '"x"'), at(6)),
+        (27, was("custom3", '"before"'), at(2)),
+        (28, was("custom3", '"untimed"'), None),
+    ]
+    spark = zone.spark
+    more = spark.createDataFrame([(i, 1, MAPPING, edit, text, when) for i, text, when in edits], SCHEMAS["object_history"])
+    code = spark.createDataFrame([("HistoryType", "APP", "EDIT", str(edit))], SCHEMAS["code_xref"])
+    edited = zone.with_tables(object_history=zone["object_history"].union(more), code_xref=zone["code_xref"].union(code))
+    found = {r.map_id: r for r in L.report_as_of(edited, at(4)).collect()}
+    header = [found[1].parameters[f"USER_DEFINED_FIELD{i}"] for i in range(1, 6)]
+    assert header == ["second", None, None, None, None]
+    assert found[1].parameters["WORKFLOW_STATE"] is None
+    assert [h.history_id for h in found[1].history] == [1, 2, 3, 4, 5, 7, 27, 28]
+    # Nothing is later than the last row, so the report is today's.
+    today = {r.map_id: (r.parameters, r.history) for r in R.report_bundle(edited).collect()}
+    assert {r.map_id: (r.parameters, r.history) for r in L.report_as_of(edited, at(9)).collect()} == today
+
+
 def test_drift_compares_with_the_last_successful_export(zone):
     assert rows(L.report_dataset_drift(zone)) == {
         (1, "history", 9, 8, -1, "shrunk"),

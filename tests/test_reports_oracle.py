@@ -30,6 +30,7 @@ CASES = {
     "mapping_report_for_id": (Q.mapping_report_for_id, S.MAPPING_REPORT_FOR_ID),
     "bundle_sizes": (Q.bundle_sizes, S.BUNDLE_SIZES),
     "workflow_state_timeline": (Q.workflow_state_timeline, TS.WORKFLOW_STATE_TIMELINE),
+    "report_as_of": (Q.report_as_of, TS.REPORT_AS_OF),
     "report_dataset_drift": (Q.report_dataset_drift, TS.REPORT_DATASET_DRIFT),
 }
 

@@ -87,7 +87,7 @@ class Distance:
             found = np.zeros((len(texts), TOP_WORDS + TOP_RUNS))
             for i, text in enumerate(texts):
                 words = window_words(text)
-                top = sorted([shares[w] for w in set(words)], reverse=True)[:TOP_WORDS]
+                top = sorted([shares[w] for w in words], reverse=True)[:TOP_WORDS]
                 found[i, : len(top)] = top
                 starts = range(0, max(1, len(words) - RUN + STEP), STEP) if words else ()
                 top = sorted([saved(b" ".join(words[j : j + RUN])) for j in starts], reverse=True)[:TOP_RUNS]

@@ -15,7 +15,7 @@ from operator import eq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from conformer.llm.text import filter_texts, map_texts
+from conformer.llm.text import annotate_texts, free_name, map_texts
 
 SYMBOLS = b"#*$%&|<>"
 NOT_SYMBOLS = bytes(b for b in range(256) if b not in SYMBOLS)
@@ -98,9 +98,8 @@ def mask(policy: str) -> int:
     return sum(map(bit, POLICIES[policy]))
 
 
-def failures() -> Column:
-    """All failure bits as one number, computed from the measurements."""
-    row = F.struct(*MEASURES)
+def failures(row: Column) -> Column:
+    """All failure bits as one number, computed from a struct of the measurements."""
     bits = (F.when(fails(row), bit(rule)).otherwise(0) for rule, fails in RULES.items())
     return reduce(Column.bitwiseOR, bits).cast("long")
 
@@ -110,7 +109,7 @@ def ledger(docs: DataFrame) -> DataFrame:
 
     NULL and empty texts have no words and fail ``few_words``.
     """
-    return map_texts(docs, MEASURES, lambda: _measured).withColumn("failed", failures())
+    return map_texts(docs, MEASURES, lambda: _measured).withColumn("failed", failures(F.struct(*MEASURES)))
 
 
 def passes(policy: str, failed: Column | None = None) -> Column:
@@ -119,13 +118,13 @@ def passes(policy: str, failed: Column | None = None) -> Column:
 
 
 def kept_documents(docs: DataFrame, policy: str = LATEST) -> DataFrame:
-    """The documents that pass a policy, all columns unchanged; rows with one text fare alike."""
+    """The documents that pass a policy, all columns unchanged; rows with one text fare alike.
 
-    def accept(texts: list[bytes]) -> list[bool]:
-        rows = (dict(zip(MEASURES, measure(t))) for t in texts)
-        return [not any(RULES[r](row) for r in POLICIES[policy]) for row in rows]
-
-    return filter_texts(docs, lambda: accept)
+    Each document carries its measurements until the policy has judged its failure bits, as in the ledger.
+    """
+    name = free_name(docs, "measured")
+    measured = annotate_texts(docs, name, MEASURES, lambda: _measured)
+    return measured.filter(passes(policy, failures(F.col(name)))).drop(name)
 
 
 def ablation(rows: DataFrame, policy: str = LATEST) -> DataFrame:

@@ -91,6 +91,22 @@ def filter_texts(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], Seq
     return docs.mapInArrow(run, docs.schema)
 
 
+def annotate_texts(docs: DataFrame, name: str, fields: dict[str, str], make: Callable[[], TextFunction]) -> DataFrame:
+    """All rows and columns of ``docs``, and a struct column ``name`` with ``fields`` computed from the text."""
+    at = [c.lower() for c in docs.columns].index("text")
+    made = T.StructType.fromDDL(", ".join(f"{n} {t}" for n, t in fields.items()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rate = make()
+        for batch in batches:
+            texts = [x or b"" for x in batch.column(at).cast(pa.binary()).to_pylist()]
+            arrays = [pa.array(c, ARROW[t]) for c, t in zip(rate(texts), fields.values(), strict=True)]
+            found = pa.StructArray.from_arrays(arrays, list(fields))
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
+
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, made)]))
+
+
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -16,26 +16,37 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from conformer.llm.sampling import held_out, sample_texts
-from conformer.llm.text import Memo, text_bytes
+from conformer.llm.text import text_bytes
 from conformer.sources.scratch import stored
 
 #: Stands for the end of a text; no word is empty.
 END = b""
 
 
-def tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """The lower-case words of every text and its end, which is the empty piece after a last space."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    ended = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(texts, "", " "))
+    split = pc.ascii_split_whitespace(ended)
+    return pa.ListArray.from_arrays(split.offsets, split.values.view(pa.binary()))
+
+
+def _endings(words: pa.Array) -> np.ndarray:
+    """The last eight bytes of every word as a number that sorts like the reversed spelling."""
+    last = pc.binary_slice(pc.binary_reverse(words), 0, 8).view(pa.string())
+    return pc.ascii_rpad(last, 8, "\0").view(pa.binary()).cast(pa.binary(8)).view(pa.uint64()).to_numpy().byteswap()
 
 
 @dataclass
@@ -74,12 +85,29 @@ class Vocabulary:
     def group(self, word: bytes) -> int:
         return bisect_right(self.bounds, word[::-1])
 
-    def lookup(self) -> Memo:
-        """Rows by word; words outside the vocabulary get the shared place of their group."""
-        found = Memo(lambda word: int(self.starts[self.group(word)]), limit=500_000 + 2 * len(self.rows))
-        found.update(self.rows)
+    def groups(self, words: pa.Array) -> np.ndarray:
+        """The group of every word: by its last eight bytes, and by the whole word where a bound has the same ones."""
+        bounds, ends = _endings(pa.array([b[::-1] for b in self.bounds], pa.binary())), _endings(words)
+        found = np.searchsorted(bounds, ends, "right")
+        unclear = np.flatnonzero(np.searchsorted(bounds, ends) < found)
+        found[unclear] = [self.group(word) for word in words.take(pa.array(unclear)).to_pylist()]
         return found
 
+    def lookup(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """A function that finds the rows of words, and the places of those words that are not in the vocabulary.
+
+        Words outside the vocabulary get the shared place of their group.
+        """
+        known, rows = pa.array(list(self.rows), pa.binary()), np.array(list(self.rows.values()), np.int64)
+
+        def find(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            at = pc.index_in(words, value_set=known).fill_null(-1).to_numpy()
+            found, others = rows[at], np.flatnonzero(at < 0)
+            found[others] = self.starts[self.groups(words.take(pa.array(others)))]
+            return found, others
+
+        return find
+
     def classes(self) -> np.ndarray:
         """The class of every row: its own for single words, one for each group."""
         sizes = np.diff(self.starts)
@@ -126,11 +154,19 @@ class LogBilinear:
         return sum(self.context[i][ids[at - 1 - i]] for i in range(len(self.context)))
 
 
-def _normalised(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Logarithms of the softmax of every row of ``scores`` at the column ``right``."""
-    chosen, top = scores[np.arange(len(scores)), right], scores.max(1)
-    scores -= top[:, None]
-    return chosen - top - np.log(np.exp(scores, out=scores).sum(1))
+def _normalised(hidden: np.ndarray, output: np.ndarray, bias: np.ndarray, right: np.ndarray, step: int = 512) -> np.ndarray:
+    """Logarithms of the softmax of the outputs' scores for every row of ``hidden``, at the output ``right``.
+
+    Few rows at a time and one array for all steps keep the scores in the processor's cache.
+    """
+    found = np.empty(len(hidden), np.float32)
+    for i in range(0, len(hidden), step):
+        scores = hidden[i : i + step] @ output.T
+        scores += bias
+        chosen, top = scores[np.arange(len(scores)), right[i : i + step]], scores.max(1)
+        scores -= top[:, None]
+        found[i : i + step] = chosen - top - np.log(np.exp(scores, out=scores).sum(1))
+    return found
 
 
 def _contrast(hidden: np.ndarray, target: np.ndarray, noise: np.ndarray, log_noise: np.ndarray, output: np.ndarray, bias: np.ndarray):
@@ -201,43 +237,48 @@ def by_group(vocabulary: Vocabulary, rows: np.ndarray) -> Iterator[tuple[int, in
 
 def log_probabilities(vocabulary: Vocabulary, model: LogBilinear, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Natural logarithms of the normalised probabilities of the rows at the positions ``at``."""
-    rows, hidden, found = ids[at], model.hidden(ids, at), np.empty(len(at), np.float32)
-    classes = vocabulary.classes()[rows]
-    for i in range(0, len(at), 1024):
-        found[i : i + 1024] = _normalised(hidden[i : i + 1024] @ model.output.T + model.bias, classes[i : i + 1024])
+    rows, hidden = ids[at], model.hidden(ids, at)
+    found = _normalised(hidden, model.output, model.bias, vocabulary.classes()[rows])
     for low, high, inside in by_group(vocabulary, rows):
-        for i in range(0, len(inside), 1024):
-            some = inside[i : i + 1024]
-            found[some] += _normalised(hidden[some] @ model.words[low:high].T + model.word_bias[low:high], rows[some] - low)
+        found[inside] += _normalised(hidden[inside], model.words[low:high], model.word_bias[low:high], rows[inside] - low)
     return found
 
 
-def padded(lookup: dict[bytes | None, int], model: LogBilinear, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of several texts, each after a run of the row that stands before any text, and the tokens' positions."""
+def padded(model: LogBilinear, rows: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of texts of the given sizes, each after a run of the row that stands before any text, and the tokens' positions."""
     reach, before = len(model.context), model.context.shape[1] - 1
-    lookup[None], pad = before, [None] * reach
-    ids = np.fromiter(map(lookup.__getitem__, chain.from_iterable(chain(pad, t) for t in texts)), np.int64)
-    return ids, np.flatnonzero(ids != before)
+    at = np.arange(len(rows)) + reach * np.repeat(np.arange(1, len(sizes) + 1), sizes)
+    ids = np.full(len(rows) + reach * len(sizes), before)
+    ids[at] = rows
+    return ids, at
 
 
-def blocks(texts: Iterable[bytes], most: int = 100_000) -> Iterator[list[list[bytes]]]:
+def blocks(texts: Iterable[bytes], most: int = 100_000) -> Iterator[list[pa.Array]]:
     """The tokens of the texts, in lists of about ``most`` tokens; a longer text has a list of its own."""
     held, n = [], 0
-    for text in texts:
-        split = tokens(text)
-        if held and n + len(split) > most:
-            yield held
-            held, n = [], 0
-        held.append(split)
-        n += len(split)
+    for some in batched(texts, 64):
+        for text in tokens(pa.array(some, pa.binary())):
+            split = text.values
+            if held and n + len(split) > most:
+                yield held
+                held, n = [], 0
+            held.append(split)
+            n += len(split)
     if held:
         yield held
 
 
+def training_rows(vocabulary: Vocabulary, model: LogBilinear, texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Padded rows of the texts and their tokens' positions, block by block."""
+    find = vocabulary.lookup()
+    for block in blocks(texts):
+        yield padded(model, find(pa.concat_arrays(block))[0], [len(t) for t in block])
+
+
 def starting_model(vocabulary: Vocabulary, texts: list[bytes], passes: int = 6) -> LogBilinear:
     """First parameters, from a sample of texts."""
-    model, lookup = LogBilinear.start(vocabulary), vocabulary.lookup()
-    rows = [padded(lookup, model, block) for block in blocks(texts)]
+    model = LogBilinear.start(vocabulary)
+    rows = list(training_rows(vocabulary, model, texts))
     for i in range(passes):  # each pass takes smaller steps
         trainer = Trainer(vocabulary, model, rate=0.3 / (1 + i), seed=i)
         for ids, at in rows:
@@ -245,23 +286,13 @@ def starting_model(vocabulary: Vocabulary, texts: list[bytes], passes: int = 6)
     return model
 
 
-def _counted(train: DataFrame, block: int = 500_000) -> DataFrame:
+def _counted(train: DataFrame) -> DataFrame:
     """How often every word occurs in the training texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-
-        def rows() -> pa.RecordBatch:
-            made = pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-            counts.clear()
-            return made
-
         for batch in batches:
-            for value in batch.column(0):
-                counts.update(tokens(value.as_py()))
-            if len(counts) > block:
-                yield rows()
-        yield rows()
+            found = tokens(batch.column(0)).values.value_counts()
+            yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["word", "n"])
 
     return stored(train.mapInArrow(run, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "counts")
 
@@ -272,11 +303,10 @@ def _refined(train: DataFrame, vocabulary: Vocabulary, start: LogBilinear) -> Lo
 
     def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, start = shared.value
-        model, seen, lookup = start.with_flat(start.flat()), 0, vocabulary.lookup()
+        model, seen = start.with_flat(start.flat()), 0
         trainer = Trainer(vocabulary, model, rate=0.1, seed=1 + TaskContext.get().partitionId())
         for batch in batches:
-            for block in blocks(value.as_py() for value in batch.column(0)):
-                ids, at = padded(lookup, model, block)
+            for ids, at in training_rows(vocabulary, model, (value.as_py() for value in batch.column(0))):
                 trainer.train(ids, at)
                 seen += len(at)
         if seen:
@@ -325,11 +355,12 @@ def _shared_places(counts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
-        held = np.zeros((2, len(vocabulary.starts) - 1), np.int64)
+        find, held = vocabulary.lookup(), np.zeros((2, len(vocabulary.starts) - 1), np.int64)
         for batch in batches:
-            for word, n in zip(*(c.to_pylist() for c in batch.columns)):
-                if word not in vocabulary.rows:
-                    held[:, vocabulary.group(word)] += n, 1
+            rows, others = find(batch.column(0))
+            groups = np.searchsorted(vocabulary.starts, rows[others])
+            np.add.at(held[0], groups, batch.column(1).to_numpy()[others])
+            np.add.at(held[1], groups, 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(held.shape[1]), pa.int64()), *map(pa.array, held)], ["g", "n", "words"])
 
     sums = counts.select("word", "n").mapInArrow(run, "g bigint, n bigint, words bigint").groupBy("g").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
@@ -363,32 +394,37 @@ def score_texts(docs: DataFrame, folds: int = 5, fold_held: int = 1, sample: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model, top, places = shared.value
-        lookup, logs = vocabulary.lookup(), {w: float(np.log10(n + 0.5)) for w, n in top.items()}
+        find, logs = vocabulary.lookup(), {w: float(np.log10(n + 0.5)) for w, n in top.items()}
+        row_logs = np.full(len(vocabulary.counts), np.nan)
+        row_logs[list(vocabulary.rows.values())] = [logs.get(w, np.nan) for w in vocabulary.rows]
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             low = 0
             for split in blocks(value.as_py() for value in batch.column(2)):
                 part = batch.slice(low, len(split))
                 low += len(split)
-                ids, at = padded(lookup, model, split)
+                sizes = np.array([len(t) for t in split])
+                words = pa.concat_arrays(split)
+                found, others = find(words)
+                ids, at = padded(model, found, sizes)
                 value = log_probabilities(vocabulary, model, ids, at) / np.log(10) - places[ids[at]]
-                known = np.array([logs.get(w, np.nan) for t in split for w in t])
+                known = row_logs[found]
+                known[others] = [logs.get(w, np.nan) for w in words.take(pa.array(others)).to_numpy(zero_copy_only=False)]
                 rare = np.isnan(known)
                 known[rare] = 0
                 value += np.where(places[ids[at]] != 0, known, 0)
-                ends = np.cumsum([len(t) for t in split])
-                starts = np.r_[0, ends[:-1]]
+                starts = np.cumsum(sizes) - sizes
                 sums = [np.add.reduceat(x, starts) for x in (known, value)]
                 n_rare = np.add.reduceat(rare.astype(np.int64), starts)
                 rows = row + np.arange(len(split))
                 row += len(split)
-                sizes = ends - starts
                 none = lambda n, kind: pa.nulls(n, kind)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(rows), part.column(0), part.column(1), pa.array(sizes), pa.array(sizes - n_rare), *map(pa.array, sums), none(len(split), pa.binary()), none(len(split), pa.int64()), none(len(split), pa.bool_())],
                     names,
                 )
-                seen = Counter((int(rows[i]), w) for i, t in enumerate(split) if n_rare[i] for w in t if w not in logs)
+                unknown = words.filter(pa.array(rare)).to_numpy(zero_copy_only=False)
+                seen = Counter(zip(np.repeat(rows, n_rare).tolist(), unknown))
                 if seen:
                     n = len(seen)
                     yield pa.RecordBatch.from_arrays(

@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -253,6 +254,19 @@ def test_blocks_keep_long_texts_apart():
     assert [[len(t) for t in block] for block in language_model.blocks(texts, most=100)] == [[6, 61], [201], [4, 4]]
 
 
+def test_words_are_split_and_grouped_as_one_by_one():
+    r = random.Random(3)
+    texts = [b"", b" ", b"a", b" A\x0b\x0cB\x1c c\xc3\x84\x85 \xff\n", b"\t\t", b"x  y\r\n", b"\x00 z\x00"]
+    assert language_model.tokens(pa.array(texts, pa.binary())).to_pylist() == [[*t.lower().split(), b""] for t in texts]
+    # Words made up for the test: many share their last eight bytes, some hold zero bytes.
+    words = list({bytes(r.choices(b"\x00ab", k=r.randint(1, 4))) + r.choice([b"", b"\x00", b"abababab"]) for _ in range(400)})
+    vocabulary = language_model.Vocabulary.of({w: 1 for w in words[::2]}, 9, single=5)
+    rows, others = vocabulary.lookup()(pa.array(words, pa.binary()))
+    shared = lambda w: vocabulary.starts[vocabulary.group(w)]
+    assert rows.tolist() == [vocabulary.rows.get(w, shared(w)) for w in words]
+    assert [words[i] for i in others] == [w for w in words if w not in vocabulary.rows]
+
+
 def test_toxicity_on_held_out_texts():
     r = random.Random(1)
     plain = ["".join(r.choice("abcdefghij") for _ in range(r.randint(3, 9))) for _ in range(300)]
